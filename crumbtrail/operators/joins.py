@@ -1,0 +1,32 @@
+"""Joins against small derived tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a derived table that may be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with a derived table expected to be small.
+
+    The small side is persisted and counted first; it is broadcast only when
+    its row count is within ``max_rows``, otherwise the join is left to a
+    shuffle join (which AQE may still re-plan from measured sizes).
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
+    """Join condition matching nulls to nulls on each ``(left, right)`` column pair."""
+    cond = F.lit(True)
+    for lcol, rcol in pairs:
+        cond = cond & left[lcol].eqNullSafe(right[rcol])
+    return cond
