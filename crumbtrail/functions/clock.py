@@ -54,7 +54,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def local_wall_clock(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """The instant as wall-clock time in ``zone`` (daylight saving applied)."""
-    return F.convert_timezone(F.lit(zone), instant.cast("timestamp"))
+    return F.convert_timezone(None, F.lit(zone), instant.cast("timestamp"))
 
 
 def local_day_label(instant: Column, zone: str = LOCAL_ZONE) -> Column:

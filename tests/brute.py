@@ -163,3 +163,52 @@ def judge_archive(lines) -> tuple[list[dict], list[tuple]]:
     for rows in batches.values():
         judged.extend(judge_batch(rows))
     return judged, corrupt
+
+
+FLUSH_MICROS = 1200 * 1_000_000
+BATCH = 10_000
+
+
+def _micros(ts: datetime) -> int:
+    return (ts - datetime(1970, 1, 1, tzinfo=ts.tzinfo)) // timedelta(microseconds=1)
+
+
+def delivery_readings(deliveries) -> list[dict]:
+    """Readings of ``(message_id, publish_time, delivered_at, data)`` rows in delivery order."""
+    out = []
+    for mid, _pub, delivered, data in deliveries:
+        if data is None or len(data) == 0:
+            continue
+        kind, obj = classify(data)
+        if kind == "reading":
+            out.append({"message_id": mid, "delivered_at": delivered, **typed(obj)})
+    out.sort(key=lambda r: (r["delivered_at"], r["message_id"]))
+    for i, r in enumerate(out):
+        r["seq"] = i
+    return out
+
+
+def assign_timed_batches(readings: list[dict]) -> None:
+    """Set ``batch_no`` by 1,200-s delivery intervals (UTC-aligned) plus the 10,000 cut."""
+    batch_no, last_key, pos = 0, None, 0
+    last_interval = None
+    for r in readings:
+        interval = _micros(r["delivered_at"]) // FLUSH_MICROS
+        if interval != last_interval:
+            last_interval, pos = interval, 0
+        key = (interval, pos // BATCH)
+        if key != last_key:
+            batch_no += 1
+            last_key = key
+        r["batch_no"] = batch_no
+        pos += 1
+
+
+def judge_by(readings: list[dict], key) -> list[dict]:
+    groups = defaultdict(list)
+    for r in readings:
+        groups[key(r)].append(r)
+    out = []
+    for rows in groups.values():
+        out.extend(judge_batch(rows))
+    return out
