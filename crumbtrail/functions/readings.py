@@ -94,14 +94,35 @@ def variant_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
 
 
+def _wrapped(text: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+
+
+def _single(wrapped: Column) -> Column:
+    return (F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull()
+
+
 def decode_object(text: Column) -> Column:
     """Parse a text as exactly one JSON object.
 
     Returns the object's fields as a struct, or null when the text is not one
     JSON object (blank, truncated, two objects, an array, a scalar, ``null``).
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
-    return F.when((F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull(), wrapped.getItem(0))
+    wrapped = _wrapped(text)
+    return F.when(_single(wrapped), wrapped.getItem(0))
+
+
+def explode_objects(df, text_col: str, keep: list[str], obj_col: str = "_obj"):
+    """Rows whose text is exactly one JSON object, with the object as ``obj_col``.
+
+    The text is parsed once in a projection and the single object is emitted
+    by ``explode``; other rows yield nothing.  The generator keeps the
+    optimizer from inlining the parse into later filters and projections,
+    which would otherwise run it once per use.
+    """
+    staged = df.select(*keep, _wrapped(F.col(text_col)).alias("_arr"))
+    one = F.when(_single(F.col("_arr")), F.slice(F.col("_arr"), 1, 1))
+    return staged.select(*keep, F.explode(one).alias(obj_col))
 
 
 def typed_fields(obj: Column) -> list[Column]:

@@ -5,11 +5,10 @@ A trip is the readings of one batch that share a non-null ``vehicle_id`` and
 arrival order.  Everything is computed before any rule drops a row, so a
 rejected reading still serves as its neighbour's predecessor.
 
-Plan shape: readings with a null vehicle or trip id take no part in any trip,
-so they bypass the window entirely; otherwise they would all hash to a single
-window partition.  The keyed rows are hash-partitioned on
-``(batch..., vehicle_id, trip_id)`` once and every window below shares that
-exchange and one sort.
+Plan shape: one exchange on ``(batch..., vehicle_id, trip_id)`` and one sort,
+shared by every window below.  Readings with a null vehicle or trip id take no
+part in any trip; they are spread over their own one-row window partitions
+rather than hashed together onto a single task.
 """
 
 from __future__ import annotations
@@ -53,8 +52,15 @@ def raw_speed(delta_meters: Column, delta_seconds: Column) -> Column:
 
 
 def trip_window(batch: Sequence[str], order: Sequence[str]):
-    """Window over one trip of one batch, in trip order."""
-    return Window.partitionBy(*batch, "vehicle_id", "trip_id").orderBy(
+    """Window over one trip of one batch, in trip order.
+
+    Readings without a vehicle or trip id belong to no trip; each is given a
+    window partition of its own (keyed by its order columns) instead of all
+    of them sharing the null key, which would pile them onto one task.
+    """
+    no_trip = F.col("vehicle_id").isNull() | F.col("trip_id").isNull()
+    spread = [F.when(no_trip, F.col(c)) for c in order]
+    return Window.partitionBy(*batch, "vehicle_id", "trip_id", *spread).orderBy(
         F.col("tstamp").asc_nulls_last(), *[F.col(c).asc() for c in order]
     )
 
@@ -65,6 +71,7 @@ def derive_kinematics(readings: DataFrame, batch: Sequence[str], order: Sequence
     ``readings`` needs ``vehicle_id, trip_id, opd_date, act_time, meters`` plus
     the ``batch`` and ``order`` columns.  ``non_increasing`` is true when the
     reading's time does not advance past its predecessor's in trip order.
+    Readings outside any trip get nulls (and ``non_increasing`` false).
     """
     timed = readings.withColumn("opd", parse_opd_date(F.col("opd_date"))).withColumn(
         "tstamp", event_timestamp(F.col("opd"), F.col("act_time"))
@@ -72,29 +79,16 @@ def derive_kinematics(readings: DataFrame, batch: Sequence[str], order: Sequence
     has_trip = F.col("vehicle_id").isNotNull() & F.col("trip_id").isNotNull()
     w = trip_window(batch, order)
 
-    keyed = timed.filter(has_trip).select(
+    df = timed.select(
         "*",
-        F.row_number().over(w).alias("trip_pos"),
-        F.lag("tstamp").over(w).alias("prev_tstamp"),
-        F.lag("meters").over(w).alias("prev_meters"),
-    )
-    keyed = keyed.withColumn("delta_meters", F.col("meters") - F.col("prev_meters"))
-    keyed = keyed.withColumn("delta_seconds", seconds_between(F.col("prev_tstamp"), F.col("tstamp")))
-    keyed = keyed.withColumn("raw_speed", raw_speed(F.col("delta_meters"), F.col("delta_seconds")))
-    keyed = keyed.withColumn("speed", F.coalesce(F.col("raw_speed"), F.lead("raw_speed").over(w)))
-    keyed = keyed.withColumn(
-        "non_increasing", F.coalesce(F.col("tstamp") <= F.col("prev_tstamp"), F.lit(False))
+        F.when(has_trip, F.row_number().over(w)).alias("trip_pos"),
+        F.when(has_trip, F.lag("tstamp").over(w)).alias("prev_tstamp"),
+        F.when(has_trip, F.lag("meters").over(w)).alias("prev_meters"),
     )
-
-    loose = timed.filter(~has_trip).select(
-        "*",
-        F.lit(None).cast("int").alias("trip_pos"),
-        F.lit(None).cast("timestamp_ntz").alias("prev_tstamp"),
-        F.lit(None).cast("double").alias("prev_meters"),
-        F.lit(None).cast("double").alias("delta_meters"),
-        F.lit(None).cast("double").alias("delta_seconds"),
-        F.lit(None).cast("double").alias("raw_speed"),
-        F.lit(None).cast("double").alias("speed"),
-        F.lit(False).alias("non_increasing"),
+    df = df.withColumn("delta_meters", F.col("meters") - F.col("prev_meters"))
+    df = df.withColumn("delta_seconds", seconds_between(F.col("prev_tstamp"), F.col("tstamp")))
+    df = df.withColumn("raw_speed", raw_speed(F.col("delta_meters"), F.col("delta_seconds")))
+    df = df.withColumn(
+        "speed", F.coalesce(F.col("raw_speed"), F.when(has_trip, F.lead("raw_speed").over(w)))
     )
-    return keyed.unionByName(loose)
+    return df.withColumn("non_increasing", F.coalesce(F.col("tstamp") <= F.col("prev_tstamp"), F.lit(False)))

@@ -37,12 +37,19 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "archive_lines").select("archive_day", "line_no", "line")
 
 
-def readings_of(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:
-    return archive_readings(lines_of(spark, tables_dir), keep_line=keep_line)
+def readings_of(spark: SparkSession, tables_dir: str, keep_line: bool = False, reuse: bool = False) -> DataFrame:
+    """Typed readings of every archive day.
+
+    With ``reuse`` the parsed readings are kept (memory, spilling to disk)
+    because the plan reads them twice: once for the duplicate-key counts and
+    once for the rows themselves; parsing the JSON again would cost more.
+    """
+    readings = archive_readings(lines_of(spark, tables_dir), keep_line=keep_line)
+    return readings.persist(StorageLevel.MEMORY_AND_DISK) if reuse else readings
 
 
 def judged_of(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:
-    return judge(readings_of(spark, tables_dir, keep_line), ARCHIVE_BATCH, ARCHIVE_ORDER)
+    return judge(readings_of(spark, tables_dir, keep_line, reuse=True), ARCHIVE_BATCH, ARCHIVE_ORDER)
 
 
 def kinematics_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +178,7 @@ def rule_monotonic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = V.flag_shared_keys(readings_of(spark, tables_dir), ARCHIVE_BATCH)
+    flagged = V.flag_shared_keys(readings_of(spark, tables_dir, reuse=True), ARCHIVE_BATCH)
     return flagged.select(*KEY, F.col("shares_key").alias("violated"))
 
 
@@ -221,7 +228,8 @@ def required_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines_of(spark, tables_dir)
-    return reports.load_summary(lines, judge(archive_readings(lines), ARCHIVE_BATCH, ARCHIVE_ORDER))
+    readings = archive_readings(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    return reports.load_summary(lines, judge(readings, ARCHIVE_BATCH, ARCHIVE_ORDER))
 
 
 # --- loads ---------------------------------------------------------------
@@ -242,8 +250,8 @@ def load_archive_days(lines: DataFrame, target: str, rejects: str, corrupt: str,
     counts (lines, corrupt, readings, rejected, loaded).
     """
     lines = select_days(lines, days, first, last)
-    judged = judge(archive_readings(lines, keep_line=True), ARCHIVE_BATCH, ARCHIVE_ORDER)
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    readings = archive_readings(lines, keep_line=True).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge(readings, ARCHIVE_BATCH, ARCHIVE_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_partitions(kept(judged).select(*BREADCRUMB_COLUMNS, "archive_day"), target, ["archive_day"])
         replace_partitions(rejected(judged).select(*KEY, "line", "violations"), rejects, ["archive_day"])
@@ -252,6 +260,7 @@ def load_archive_days(lines: DataFrame, target: str, rejects: str, corrupt: str,
         summary.count()
     finally:
         judged.unpersist()
+        readings.unpersist()
     return summary
 
 

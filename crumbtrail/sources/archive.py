@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbtrail.functions.readings import decode_object, is_blank, typed_fields
+from crumbtrail.functions.readings import decode_object, explode_objects, is_blank, typed_fields
 
 # Each archive day is one batch; line_no is arrival order within it.
 ARCHIVE_BATCH = ("archive_day",)
@@ -53,9 +53,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def archive_readings(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """One typed row per reading: archive_day, line_no, then the typed fields."""
-    parsed = classify_lines(lines).filter(F.col("_obj").isNotNull())
-    extra = [F.col("line")] if keep_line else []
-    return parsed.select("archive_day", "line_no", *typed_fields(F.col("_obj")), *extra)
+    keep = ["archive_day", "line_no"] + (["line"] if keep_line else [])
+    parsed = explode_objects(lines.filter(~is_blank(F.col("line"))), "line", keep)
+    return parsed.select("archive_day", "line_no", *typed_fields(F.col("_obj")), *keep[2:])
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbtrail.functions.clock import local_day_label, local_time_label
-from crumbtrail.functions.readings import decode_object, typed_fields
+from crumbtrail.functions.readings import decode_object, explode_objects, typed_fields
 
 DELIVERY_SCHEMA = "message_id bigint, publish_time timestamp, delivered_at timestamp, data string"
 
@@ -48,7 +48,7 @@ def decoded_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def message_readings(deliveries: DataFrame, keep: tuple[str, ...] = ("message_id", "delivered_at")) -> DataFrame:
     """One typed reading per delivery whose payload is one JSON object."""
-    decoded = decoded_deliveries(deliveries).filter(F.col("_obj").isNotNull())
+    decoded = explode_objects(drop_empty_payloads(deliveries), "data", list(keep))
     return decoded.select(*keep, *typed_fields(F.col("_obj")))
 
 
