@@ -4,9 +4,10 @@ A row's position in a global order is computed without funnelling the data
 through one task: the rows are range-partitioned and sorted on the order
 columns, each partition numbers its rows locally, and a tiny table of
 per-partition counts turns local numbers into global ones.  The sorted rows
-are checkpointed to the shared folder first, so both the counting pass and
-the numbering pass see the identical partitioning, also after an executor
-is lost.
+are written to the shared folder first, so both the counting pass and
+the numbering pass see the identical numbers, also after an executor is
+lost.  (The rows are written as a table rather than passed to
+``checkpoint()``, which would compute them a second time to save them.)
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbtrail.operators.joins import join_small
+from crumbtrail.session import fresh_folder
 
 # Delivery batching: a flush every 1,200 s of delivery time, aligned to
 # 00:00 UTC, and a size cut after every 10,000 readings.
@@ -29,13 +31,15 @@ def ordered_index(df: DataFrame, order: Sequence[str], index_col: str = "seq") -
     cols = [F.col(c).asc() for c in order]
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (
+    staged = fresh_folder(spark, "ordered")
+    (
         df.repartitionByRange(parts, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(staged)
     )
+    ranged = spark.read.parquet(staged)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

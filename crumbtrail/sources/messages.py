@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from crumbtrail.functions.clock import local_day_label, local_time_label
 from crumbtrail.functions.readings import decode_object, explode_objects, typed_fields
+from crumbtrail.sources.tables import spread_small_input
 
 DELIVERY_SCHEMA = "message_id bigint, publish_time timestamp, delivered_at timestamp, data string"
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of deliveries."""
-    return spark.read.parquet(path).select("message_id", "publish_time", "delivered_at", "data")
+    deliveries = spark.read.parquet(path).select("message_id", "publish_time", "delivered_at", "data")
+    return spread_small_input(deliveries)
 
 
 def nonempty(data: Column) -> Column:

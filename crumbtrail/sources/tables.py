@@ -9,6 +9,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Rebalance an input that has fewer splits than the cluster has cores.
+
+    A table stored as a single row group is read by one task, which would
+    then parse every JSON text alone.  Large inputs have many splits and are
+    returned untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
