@@ -32,6 +32,23 @@ from crumbtrail.sources.tables import read_table
 
 KEY = ("archive_day", "line_no")
 
+# Reference SQL (DuckDB) for the archive profile: per day, the number of
+# non-blank lines and the texts of the first two.
+ARCHIVE_PROFILE_SQL = """
+WITH records AS (
+  SELECT archive_day, line_no, line,
+         row_number() OVER (PARTITION BY archive_day ORDER BY line_no) AS pos
+  FROM archive_lines
+  WHERE NOT regexp_matches(line, '^[ \t\n\r\f\v]*$')
+)
+SELECT archive_day,
+       CAST(count(*) AS BIGINT) AS records,
+       max(line) FILTER (WHERE pos = 1) AS first_line,
+       max(line) FILTER (WHERE pos = 2) AS second_line
+FROM records
+GROUP BY archive_day
+"""
+
 
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "archive_lines").select("archive_day", "line_no", "line")

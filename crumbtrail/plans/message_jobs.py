@@ -27,6 +27,26 @@ from crumbtrail.sources.tables import table_path
 # Delivery order: by delivery time, then message id.
 DELIVERY_ORDER = ("delivered_at", "message_id")
 
+# Reference SQL (DuckDB) for the delivery counts: all deliveries and non-empty ones.
+RECEIPT_COUNTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS received,
+       CAST(count(*) FILTER (WHERE length(data) > 0) AS BIGINT) AS nonempty
+FROM bus_messages
+"""
+
+# Reference SQL (DuckDB) for deliveries with a non-empty payload.
+NONEMPTY_DELIVERIES_SQL = """
+SELECT message_id, delivered_at, data FROM bus_messages WHERE length(data) > 0
+"""
+
+# Reference SQL (DuckDB) for the Los Angeles arrival labels of each delivery.
+ARRIVAL_LABELS_SQL = """
+SELECT message_id, delivered_at,
+       strftime(timezone('America/Los_Angeles', delivered_at), '%Y%m%d') AS archive_day,
+       strftime(timezone('America/Los_Angeles', delivered_at), '%Y%m%d_%H%M%S') AS local_time
+FROM bus_messages
+"""
+
 
 def deliveries_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(tables_dir, "bus_messages"))
