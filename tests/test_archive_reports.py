@@ -133,3 +133,25 @@ def test_message_encode_round_trips(spark, data_dir, models):
         assert list(obj) == keys
         assert brute.typed(obj) == {k: by_key[(row["archive_day"], row["line_no"])][k]
                                     for k in brute.typed(obj)}
+
+
+def test_day_range_reaches_the_scan_and_loads_only_those_days(spark, data_dir, models):
+    import contextlib
+    import io
+
+    from crumbtrail.session import fresh_folder
+    from crumbtrail.sinks.files import read_partitioned
+    from crumbtrail.sources.archive import select_days
+
+    lines_df = spark.read.parquet(f"{data_dir}/odd/archive_lines.parquet")
+    days = sorted({d for d, _n, _l in models["odd"][0]})
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        select_days(lines_df, first=days[1], last=days[1]).explain("formatted")
+    assert "PushedFilters" in buf.getvalue() and f"GreaterThanOrEqual(archive_day,{days[1]})" in buf.getvalue()
+
+    root = fresh_folder(spark, "backfill_range")
+    A.load_archive_days(lines_df, f"{root}/fact", f"{root}/rej", f"{root}/bad", first=days[1], last=days[1])
+    loaded_days = {r[0] for r in read_partitioned(spark, f"{root}/fact", A.LOADED_SCHEMA)
+                   .select("archive_day").distinct().collect()}
+    assert loaded_days == {days[1]}
