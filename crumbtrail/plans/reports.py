@@ -1,7 +1,7 @@
 """Batch reports: rule outcomes, missing required fields, load counts, archive peek.
 
 Each report is one grouped aggregation (partial aggregation map-side, one
-small shuffle), never a per-row loop on the driver.
+small shuffle), never a per-row loop on the Spark driver.
 """
 
 from __future__ import annotations
