@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crumbtrail.llm.tables import keyed_texts, read, real_id
-from crumbtrail.llm.words import sequence_hashes, small_batches, split_words, window_starts
+from crumbtrail.llm.words import mix, sequence_hashes, small_batches, split_words, window_starts
 
 WINDOW = 20
 #: The sketch has two rows of so many bits' worth of counters.  What is sent to
-#: tasks is one bit a counter, 64 MB in all.  With far more windows than
+#: tasks is one bit a counter, 128 MB in all.  With far more windows than
 #: counters, more single windows reach the exact grouping; none is lost.
-ROW_BITS = 28
+ROW_BITS = 29
 SKETCH_ROWS = 2
 _SLICE_BITS = 22
 _FLUSH = 1 << 21
@@ -105,7 +105,7 @@ def repeated_counters(docs: DataFrame) -> list[bytes]:
 
 
 def later_windows(docs: DataFrame) -> DataFrame:
-    """Windows whose words also start earlier: doc_id and the word span from ``start`` to ``end``."""
+    """Windows whose words also start earlier: doc_id and the word span by ``start`` and ``length``."""
     sent = docs.sparkSession.sparkContext.broadcast(repeated_counters(docs))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,36 +122,35 @@ def later_windows(docs: DataFrame) -> DataFrame:
             hashes, ids, starts = hashes[order], ids[order], starts[order]
             first = np.ones(len(hashes), bool)
             first[1:] = hashes[1:] != hashes[:-1]
-            yield _spans(hashes[first], ids[first], starts[first], starts[first] + WINDOW)
+            yield _spans(hashes[first], ids[first], starts[first], np.zeros(np.count_nonzero(first)))
             ids, starts = ids[~first], starts[~first]
             order = np.lexsort((starts, ids))
             ids, starts = ids[order], starts[order]
             begins = np.ones(len(ids), bool)
             begins[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)
             closes = np.append(begins[1:], True)[: len(begins)]
-            yield _spans(None, ids[begins], starts[begins], starts[closes] + WINDOW)
+            ids, starts, length = ids[begins], starts[begins], starts[closes] + WINDOW - starts[begins]
+            # Sure repeats need no partner, so their keys only spread them.
+            yield _spans(mix(ids.view(np.uint64) + starts.view(np.uint64)), ids, starts, length)
 
-    found = docs.mapInArrow(candidates, "window long, doc_id long, start int, end int")
-    # Sure repeats have no window hash and need no partner, so they are spread.
-    found = found.withColumn("key", F.coalesce("window", F.xxhash64("doc_id", "start")))
+    found = docs.mapInArrow(candidates, "window long, doc_id long, start int, sure int")
     place = F.struct("doc_id", "start")
-    found = found.withColumn("first", F.min(F.when(F.col("window").isNotNull(), place)).over(Window.partitionBy("key")))
-    return found.filter(F.col("window").isNull() | (F.col("first") < place)).select("doc_id", "start", "end")
+    first = F.min(F.when(F.col("sure") == 0, place)).over(Window.partitionBy("window"))
+    later = found.withColumn("first", first).filter((F.col("sure") > 0) | (F.col("first") < place))
+    return later.select("doc_id", "start", F.greatest("sure", F.lit(WINDOW)).alias("length"))
 
 
-def _spans(hashes: np.ndarray | None, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    keys = pa.nulls(len(ids), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64))
-    return pa.record_batch(
-        [keys, pa.array(ids, pa.int64()), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
-        ["window", "doc_id", "start", "end"],
-    )
+def _spans(windows: np.ndarray, ids: np.ndarray, starts: np.ndarray, sure: np.ndarray) -> pa.RecordBatch:
+    columns = [windows.view(np.int64), ids, starts.astype(np.int32), sure.astype(np.int32)]
+    return pa.record_batch([pa.array(column) for column in columns], ["window", "doc_id", "start", "sure"])
 
 
 def _covers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unite the spans of each document, which come together in order."""
     rest = None
     for batch in batches:
-        ids, starts, ends = (column.to_numpy() for column in batch.columns)
+        ids, starts, lengths = (column.to_numpy() for column in batch.columns)
+        ends = starts + lengths
         if rest is not None:
             ids, starts, ends = (np.concatenate(pair) for pair in zip(rest, (ids, starts, ends), strict=True))
         if not len(ids):
