@@ -22,7 +22,7 @@ from crumbtrail.llm.words import mix, sequence_hashes, small_batches, split_word
 
 WINDOW = 20
 #: The sketch has two rows of so many bits' worth of counters.  What is sent to
-#: tasks is one bit a counter, 128 MB in all.  With far more windows than
+#: tasks is one bit a counter, 128 MB in all before compression.  With far more windows than
 #: counters, more single windows reach the exact grouping; none is lost.
 ROW_BITS = 29
 SKETCH_ROWS = 2
@@ -94,14 +94,15 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_counters(docs: DataFrame) -> list[bytes]:
-    """Per sketch row, a bit map of the counters above one over all windows of ``docs``."""
+    """Per sketch row, a compressed bit map of the counters above one over all windows of ``docs``."""
     parts = docs.mapInArrow(_sketch, "slice int, raised binary").repartition("slice").sortWithinPartitions("slice")
     size = 1 << (_SLICE_BITS - 3)
     rows = [bytearray(1 << (ROW_BITS - 3)) for _ in range(SKETCH_ROWS)]
     for found in parts.mapInArrow(_merge_sketches, "slice int, bits binary").toLocalIterator():
         row, number = divmod(found.slice, 1 << (ROW_BITS - _SLICE_BITS))
         rows[row][number * size : (number + 1) * size] = found.bits
-    return [bytes(row) for row in rows]
+    packer = zstandard.ZstdCompressor(level=1)
+    return [packer.compress(row) for row in rows]
 
 
 def later_windows(docs: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def later_windows(docs: DataFrame) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The first of equal windows in a batch goes on to the grouping; later ones are sure to be repeats."""
-        maps = [np.frombuffer(row, np.uint8) for row in sent.value]
+        unpacker = zstandard.ZstdDecompressor()
+        maps = [np.frombuffer(unpacker.decompress(row), np.uint8) for row in sent.value]
         for batch in small_batches(batches):
             hashes, texts, starts = windows(batch)
             for row, held in enumerate(maps):
