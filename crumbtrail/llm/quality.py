@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbtrail.llm.tables import read
+from crumbtrail.llm.tables import drawn, read
 from crumbtrail.llm.words import mix, sequence_hashes, small_batches, split_words, window_starts
 
 FEATURE_BITS = 18
-#: Labelled documents that the model is fitted on, at most.
+#: Labelled documents that the model is fitted on, about.
 SAMPLE_ROWS = 8_000
 EPOCHS = 12
 #: Documents that score less are rejected.
@@ -126,13 +126,13 @@ def _logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents, drawn by a hash of their ids.
+    """Fit on about ``rows`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has doc_id and quality (0 or 1).  Null labels and labels
     without a document are left out.  Only indicator numbers come to the
     driver, never texts.
     """
-    drawn = labels.select("doc_id", "quality").filter("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = drawn(labels.select("doc_id", "quality").filter("quality is not null"), rows)
 
     def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -140,9 +140,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
             lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(found.astype(np.int32)))
             yield pa.record_batch([batch.column(1), lists], ["quality", "features"])
 
-    # The drawn labels have a fixed largest number, so they can be broadcast.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.col("quality").cast("int"))
-    table = chosen.mapInArrow(indicators, "quality int, features array<int>").toArrow()
+    # The chosen labels are about as many at any size of the input, so they can be broadcast.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int"))
+    table = texts.mapInArrow(indicators, "quality int, features array<int>").toArrow()
     return fit([np.asarray(x) for x in _lists(table)], table.column("quality").to_numpy())
 
 

@@ -37,3 +37,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def real_id(column: str) -> Column:
     """An id column with nulls in place of ``NO_ID``."""
     return F.when(F.col(column) != NO_ID, F.col(column)).alias(column)
+
+
+def drawn(rows: DataFrame, about: int) -> DataFrame:
+    """About ``about`` of the rows, or all if they are fewer, chosen by a hash of their ``doc_id``."""
+    share = min(1.0, about / max(rows.count(), 1))
+    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))

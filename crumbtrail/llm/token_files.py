@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crumbtrail.llm.tables import read
+from crumbtrail.llm.tables import drawn, read
 from crumbtrail.llm.words import small_batches
 from crumbtrail.session import fresh_folder
 
@@ -113,21 +113,15 @@ class TextEncoder:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
-    """A zstandard dictionary from the ids of at most ``SAMPLE_DOCUMENTS`` short documents.
+    """A zstandard dictionary from the ids of the short ones among about ``SAMPLE_DOCUMENTS`` documents.
 
     Long documents compress well by themselves, so only texts of at most
-    ``SAMPLE_CHARACTERS`` are drawn.  With too few of them to train on, the
+    ``SAMPLE_CHARACTERS`` are used.  With too few of them to train on, the
     dictionary is empty and documents are compressed without one.
     """
-    drawn = (
-        docs.filter((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARACTERS))
-        .select("text", F.xxhash64("doc_id", "text").alias("draw"))
-        .orderBy("draw")
-        .limit(SAMPLE_DOCUMENTS)
-        .collect()
-    )
+    texts = drawn(docs, SAMPLE_DOCUMENTS).select("text").filter(F.length("text").between(1, SAMPLE_CHARACTERS)).collect()
     encoder = TextEncoder(tokenizer_file)
-    samples = [encoder.encode(row.text) for row in drawn]
+    samples = [encoder.encode(row.text) for row in texts]
     if sum(map(len, samples)) < 8 * DICTIONARY_BYTES or len(samples) < 100:
         return b""
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
