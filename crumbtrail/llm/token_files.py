@@ -38,7 +38,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 4_000
 #: Words and word parts whose ids a worker remembers.
-KNOWN_WORDS = 3 << 17
+KNOWN_WORDS = 1 << 18
 # White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES = re.compile(f"[{_SPACE}] ")
@@ -104,6 +104,11 @@ class TextEncoder:
             return b"".join([self.parts[part] for part in _PART.findall(piece)])
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def forget(self) -> None:
+        """Free what is remembered; the worker's next task may be of another kind."""
+        self.words.clear()
+        self.parts.clear()
+
     def encode(self, text: str) -> bytes:
         """Serialised ids of a text."""
         if _SPACES.search(text):
@@ -168,6 +173,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
                     held, ids, counts, frames = 0, [], [], []
         if ids:
             yield segment()
+        encoder.forget()
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, SEGMENT_SCHEMA).write.option("compression", "none").parquet(f"{path}/segments")
