@@ -18,7 +18,7 @@ LOCAL_ZONE = "America/Los_Angeles"
 MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
 
 # ddMMMyyyy:HH:mm:ss, e.g. 05MAR2026:00:00:00.
-_OPD_PATTERN = r"^([0-9]{2})([A-Za-z]{3})([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_OPD_PATTERN = r"^([0-9]{2})([A-Za-z]{3})([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 # Larger offsets than this many seconds give no event time.
 MAX_ABS_SECONDS = 9_000_000_000

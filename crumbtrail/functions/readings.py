@@ -54,11 +54,13 @@ READING_COLUMNS = (
     "hdop",
 )
 
+# Key of the element that is appended to a text to see where it ends.
+_END = "_end_of_text"
 _WRAPPED_SCHEMA = (
     "array<struct<"
     f"{VEHICLE_ID}:string,{EVENT_NO_TRIP}:string,{OPD_DATE}:variant,"
     f"{ACT_TIME}:string,{METERS}:string,{GPS_LATITUDE}:string,"
-    f"{GPS_LONGITUDE}:string,{GPS_SATELLITES}:string,{GPS_HDOP}:string>>"
+    f"{GPS_LONGITUDE}:string,{GPS_SATELLITES}:string,{GPS_HDOP}:string,{_END}:string>>"
 )
 
 # Strict JSON: no single quotes; NaN and +/-Infinity are accepted as numbers.
@@ -66,11 +68,11 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 # A decimal numeral: optional sign, digits with an optional point and
 # fraction, optional exponent, with white space around it.
-DECIMAL_NUMERAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_NUMERAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 # An integer: optional sign and digits, nothing else.
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 # A text that is empty once white space is trimmed.
-BLANK = r"^\s*$"
+BLANK = r"^\s*\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -95,11 +97,11 @@ def variant_string(value: Column) -> Column:
 
 
 def _wrapped(text: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _WRAPPED_SCHEMA, _JSON_OPTIONS)
 
 
 def _single(wrapped: Column) -> Column:
-    return (F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull()
+    return (F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull() & F.get(wrapped, F.lit(1))[_END].isNotNull()
 
 
 def decode_object(text: Column) -> Column:
@@ -134,8 +136,3 @@ def typed_fields(obj: Column) -> list[Column]:
     ]
     cols += [coerce_double(obj[key]).alias(name) for key, name in NUMERIC_FIELDS.items()]
     return cols
-
-
-def with_decoded(df, text_col: str, obj_col: str = "_obj"):
-    """Add the decoded object of ``text_col`` (null when not one JSON object)."""
-    return df.withColumn(obj_col, decode_object(F.col(text_col)))

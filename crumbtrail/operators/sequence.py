@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crumbtrail.operators.joins import join_small
 from crumbtrail.session import fresh_folder
 
 # Delivery batching: a flush every 1,200 s of delivery time, aligned to
@@ -45,7 +44,7 @@ def ordered_index(df: DataFrame, order: Sequence[str], index_col: str = "seq") -
     offsets = counts.select(
         "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = join_small(ranged, offsets, "_part")
+    numbered = ranged.join(offsets, "_part")
     position = F.col("_offset") + (F.col("_mono") - F.col("_first"))
     return numbered.withColumn(index_col, position).drop("_part", "_mono", "_first", "_offset")
 
@@ -79,7 +78,7 @@ def timed_batches(indexed: DataFrame, time_col: str, index_col: str = "seq",
         "_first",
         F.coalesce(F.sum(F.ceil(F.col("_n") / size)).over(earlier), F.lit(0)).alias("_batches_before"),
     )
-    df = join_small(df, per_interval, "interval")
+    df = df.join(per_interval, "interval")
     chunk = F.floor((F.col(index_col) - F.col("_first")) / size).cast("bigint")
     return (
         df.withColumn("chunk", chunk)

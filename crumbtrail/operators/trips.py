@@ -54,13 +54,11 @@ def raw_speed(delta_meters: Column, delta_seconds: Column) -> Column:
 def trip_window(batch: Sequence[str], order: Sequence[str]):
     """Window over one trip of one batch, in trip order.
 
-    Readings without a vehicle or trip id belong to no trip; each is given a
-    window partition of its own (keyed by its order columns) instead of all
-    of them sharing the null key, which would pile them onto one task.
+    ``_alone`` is null inside trips.  It has to be a column: an expression in
+    the window's key would be computed anew for every window, and each would
+    then shuffle the rows again.
     """
-    no_trip = F.col("vehicle_id").isNull() | F.col("trip_id").isNull()
-    spread = [F.when(no_trip, F.col(c)) for c in order]
-    return Window.partitionBy(*batch, "vehicle_id", "trip_id", *spread).orderBy(
+    return Window.partitionBy(*batch, "vehicle_id", "trip_id", "_alone").orderBy(
         F.col("tstamp").asc_nulls_last(), *[F.col(c).asc() for c in order]
     )
 
@@ -77,6 +75,8 @@ def derive_kinematics(readings: DataFrame, batch: Sequence[str], order: Sequence
         "tstamp", event_timestamp(F.col("opd"), F.col("act_time"))
     )
     has_trip = F.col("vehicle_id").isNotNull() & F.col("trip_id").isNotNull()
+    # Readings outside trips get a window partition of their own, instead of sharing the null key on one task.
+    timed = timed.withColumn("_alone", F.when(~has_trip, F.struct(*order)))
     w = trip_window(batch, order)
 
     df = timed.select(
@@ -91,4 +91,5 @@ def derive_kinematics(readings: DataFrame, batch: Sequence[str], order: Sequence
     df = df.withColumn(
         "speed", F.coalesce(F.col("raw_speed"), F.when(has_trip, F.lead("raw_speed").over(w)))
     )
-    return df.withColumn("non_increasing", F.coalesce(F.col("tstamp") <= F.col("prev_tstamp"), F.lit(False)))
+    df = df.withColumn("non_increasing", F.coalesce(F.col("tstamp") <= F.col("prev_tstamp"), F.lit(False)))
+    return df.drop("_alone")

@@ -20,7 +20,7 @@ from crumbtrail.operators.trips import derive_kinematics
 from crumbtrail.plans import reports
 from crumbtrail.plans.cleaning import BREADCRUMB_COLUMNS, judge, kept, rejected
 from crumbtrail.session import fresh_folder
-from crumbtrail.sinks.files import append_rows, read_partitioned, replace_partitions
+from crumbtrail.sinks.files import append_rows, read_groups, read_partitioned, replace_groups, replace_partitions
 from crumbtrail.sources.archive import (
     ARCHIVE_BATCH,
     ARCHIVE_ORDER,
@@ -54,19 +54,13 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "archive_lines").select("archive_day", "line_no", "line")
 
 
-def readings_of(spark: SparkSession, tables_dir: str, keep_line: bool = False, reuse: bool = False) -> DataFrame:
-    """Typed readings of every archive day.
-
-    With ``reuse`` the parsed readings are kept (memory, spilling to disk)
-    because the plan reads them twice: once for the duplicate-key counts and
-    once for the rows themselves; parsing the JSON again would cost more.
-    """
-    readings = archive_readings(lines_of(spark, tables_dir), keep_line=keep_line)
-    return readings.persist(StorageLevel.MEMORY_AND_DISK) if reuse else readings
+def readings_of(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:
+    """Typed readings of every archive day."""
+    return archive_readings(lines_of(spark, tables_dir), keep_line=keep_line)
 
 
 def judged_of(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:
-    return judge(readings_of(spark, tables_dir, keep_line, reuse=True), ARCHIVE_BATCH, ARCHIVE_ORDER)
+    return judge(readings_of(spark, tables_dir, keep_line), ARCHIVE_BATCH, ARCHIVE_ORDER)
 
 
 def kinematics_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +189,7 @@ def rule_monotonic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = V.flag_shared_keys(readings_of(spark, tables_dir, reuse=True), ARCHIVE_BATCH)
+    flagged = V.flag_shared_keys(readings_of(spark, tables_dir), ARCHIVE_BATCH)
     return flagged.select(*KEY, F.col("shares_key").alias("violated"))
 
 
@@ -245,8 +239,7 @@ def required_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines_of(spark, tables_dir)
-    readings = archive_readings(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    return reports.load_summary(lines, judge(readings, ARCHIVE_BATCH, ARCHIVE_ORDER))
+    return reports.load_summary(lines, judge(archive_readings(lines), ARCHIVE_BATCH, ARCHIVE_ORDER))
 
 
 # --- loads ---------------------------------------------------------------
@@ -262,23 +255,26 @@ def load_archive_days(lines: DataFrame, target: str, rejects: str, corrupt: str,
 
     Survivors go to ``target``, rejected readings (with their violations) to
     ``rejects`` and corrupt lines to ``corrupt``, all partitioned by
-    ``archive_day`` with only the loaded days overwritten, so a rerun of the
-    same days leaves every table as one run would.  Returns the per-day
+    ``archive_day``.  Every selected day is replaced in all three, also where
+    it has no rows now, so a rerun leaves the tables as one run would; read
+    them with :func:`crumbtrail.sinks.files.read_groups`.  Returns the per-day
     counts (lines, corrupt, readings, rejected, loaded).
     """
     lines = select_days(lines, days, first, last)
-    readings = archive_readings(lines, keep_line=True).persist(StorageLevel.MEMORY_AND_DISK)
-    judged = judge(readings, ARCHIVE_BATCH, ARCHIVE_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge(archive_readings(lines, keep_line=True), ARCHIVE_BATCH, ARCHIVE_ORDER)
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    named = lines.select("archive_day").distinct()
+    if days is not None:
+        named = named.union(lines.sparkSession.createDataFrame([(day,) for day in days], "archive_day string")).distinct()
     try:
-        replace_partitions(kept(judged).select(*BREADCRUMB_COLUMNS, "archive_day"), target, ["archive_day"])
-        replace_partitions(rejected(judged).select(*KEY, "line", "violations"), rejects, ["archive_day"])
-        replace_partitions(corrupt_lines(lines), corrupt, ["archive_day"])
-        summary = reports.load_summary(lines, judged).persist(StorageLevel.MEMORY_AND_DISK)
-        summary.count()
+        replace_groups(kept(judged).select(*BREADCRUMB_COLUMNS, "archive_day"), named, target)
+        replace_groups(rejected(judged).select(*KEY, "line", "violations"), named, rejects)
+        replace_groups(corrupt_lines(lines), named, corrupt)
+        summary = reports.load_summary(lines, judged)
+        # One row per day.
+        return lines.sparkSession.createDataFrame(summary.collect(), summary.schema)
     finally:
         judged.unpersist()
-        readings.unpersist()
-    return summary
 
 
 def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +282,7 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "backfill_load")
     target = f"{root}/breadcrumb"
     load_archive_days(lines_of(spark, tables_dir), target, f"{root}/rejected", f"{root}/corrupt")
-    return read_partitioned(spark, target, LOADED_SCHEMA).select(
+    return read_groups(spark, target, LOADED_SCHEMA, "archive_day").select(
         "archive_day", *BREADCRUMB_COLUMNS
     )
 
@@ -303,28 +299,26 @@ def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- merge into the existing fact table ----------------------------------
 
-FACT_SCHEMA = (
-    "tstamp timestamp_ntz, latitude double, longitude double, speed double, trip_id bigint, service_date date"
-)
-
-
-def merge_by_day(incoming: DataFrame, fact_path: str) -> None:
-    """Replace in a date-partitioned fact table the calendar days ``incoming`` covers.
+def merge_by_day(fact: DataFrame, incoming: DataFrame, merged_path: str) -> None:
+    """Write ``fact`` with the calendar days of ``incoming`` replaced to a new folder.
 
-    Rows are partitioned by the date of ``tstamp``; a dynamic partition
-    overwrite rewrites exactly the dates present in ``incoming`` (rows without
-    a time land in the null-date partition) and leaves every other day as it
-    was.  Merging the same rows again gives the same table.
+    The merged table appears in one step, when the write is committed; readers
+    of the old table are not disturbed.  Rows without a time belong to no day:
+    those of ``fact`` stay unless ``incoming`` holds them again, so merging the
+    same rows twice gives the same table.
     """
-    rows = incoming.select(*BREADCRUMB_COLUMNS).withColumn("service_date", F.to_date("tstamp"))
-    replace_partitions(rows, fact_path, ["service_date"])
+    fact, incoming = fact.select(*BREADCRUMB_COLUMNS), incoming.select(*BREADCRUMB_COLUMNS)
+    days = incoming.select(F.to_date("tstamp").alias("_day")).filter("_day is not null").distinct()
+    timed = fact.join(days, F.to_date("tstamp") == F.col("_day"), "left_anti").filter("tstamp is not null")
+    again = incoming.filter("tstamp is null").distinct().alias("i")
+    same = [F.col(f"f.{name}").eqNullSafe(F.col(f"i.{name}")) for name in BREADCRUMB_COLUMNS]
+    untimed = fact.filter("tstamp is null").alias("f").join(again, same, "left_anti")
+    merged = timed.union(untimed).union(incoming).withColumn("service_date", F.to_date("tstamp"))
+    merged.write.partitionBy("service_date").parquet(merged_path)
 
 
 def target_day_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the cleaned archive into a copy of the fact table, replacing the days it covers."""
-    fact = fresh_folder(spark, "target_day_merge")
-    existing = read_table(spark, tables_dir, "breadcrumb").select(*BREADCRUMB_COLUMNS)
-    replace_partitions(existing.withColumn("service_date", F.to_date("tstamp")), fact, ["service_date"])
-    merge_by_day(project_breadcrumb(spark, tables_dir), fact)
-    return read_partitioned(spark, fact, FACT_SCHEMA).select(*BREADCRUMB_COLUMNS)
-
+    """Merge the cleaned archive into the fact table, replacing the days it covers."""
+    merged = fresh_folder(spark, "target_day_merge")
+    merge_by_day(read_table(spark, tables_dir, "breadcrumb"), project_breadcrumb(spark, tables_dir), merged)
+    return spark.read.parquet(merged).select(*BREADCRUMB_COLUMNS)

@@ -45,8 +45,3 @@ def kept(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """Readings at least one rule flags (the quarantine)."""
     return judged.filter(F.size("violations") > 0)
-
-
-def breadcrumb_rows(judged_or_kept: DataFrame) -> DataFrame:
-    """The five loaded columns, in load order (vehicle id not carried)."""
-    return judged_or_kept.select(*BREADCRUMB_COLUMNS)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbtrail.functions.readings import is_blank
-from crumbtrail.operators.joins import join_small
 from crumbtrail.operators.rules import REQUIRED, RULE_CODES
 
 # Rules that also warn when their input is missing somewhere in the batch,
@@ -79,7 +78,7 @@ def archive_profile(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("_first_no"),
         F.min_by("line", "line_no").alias("first_line"),
     )
-    later = join_small(records, first.select("archive_day", "_first_no"), "archive_day")
+    later = records.join(first.select("archive_day", "_first_no"), "archive_day")
     second = (
         later.filter(F.col("line_no") > F.col("_first_no"))
         .groupBy("archive_day")

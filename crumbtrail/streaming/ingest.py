@@ -35,7 +35,6 @@ from pyspark.sql.utils import AnalysisException
 
 from crumbtrail.functions.clock import local_day_label
 from crumbtrail.functions.readings import READING_COLUMNS
-from crumbtrail.operators.joins import join_small
 from crumbtrail.operators.sequence import BATCH_READINGS, FLUSH_SECONDS, flush_interval, ordered_index
 from crumbtrail.plans.cleaning import judge, kept, rejected
 from crumbtrail.sinks.files import read_partitioned, replace_partitions
@@ -54,13 +53,13 @@ _PENDING_SCHEMA = (
 )
 _LOADED_SCHEMA = (
     "message_id bigint, delivered_at timestamp, tstamp timestamp_ntz, latitude double, longitude double, "
-    "speed double, trip_id bigint, batch_id string"
+    "speed double, trip_id bigint, batch_id string, segment string"
 )
 _REJECTED_SCHEMA = (
     "message_id bigint, delivered_at timestamp, violations array<string>, speed double, "
-    "tstamp timestamp_ntz, batch_id string"
+    "tstamp timestamp_ntz, batch_id string, segment string"
 )
-_CONSUMED_SCHEMA = "interval bigint, n bigint, epoch bigint"
+_CONSUMED_SCHEMA = "interval bigint, n bigint, segment string"
 _INDEX_SCHEMA = "message_id bigint, delivered_at timestamp, line string, archive_day string, epoch bigint"
 
 
@@ -191,28 +190,30 @@ def read_archive_index(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 # --- load query ----------------------------------------------------------
 
-def _consumed_offsets(spark: SparkSession, layout: IngestLayout) -> DataFrame | None:
+def _consumed_offsets(spark: SparkSession, layout: IngestLayout, segment: str) -> DataFrame | None:
+    """Readings of each interval that other segments have loaded."""
     consumed = _try_read(spark, layout.consumed, _CONSUMED_SCHEMA)
     if consumed is None:
         return None
-    return consumed.groupBy("interval").agg(F.sum("n").alias("_consumed"))
+    return consumed.filter(F.col("segment") != segment).groupBy("interval").agg(F.sum("n").alias("_consumed"))
 
 
 def load_readings(spark: SparkSession, rows: DataFrame, layout: IngestLayout, segment: str) -> None:
     """Cut ``rows`` (whole intervals, or a drained remainder) into batches, judge and load each.
 
-    A batch is identified by interval, size chunk and ``segment``; its
-    partitions are replaced on every write, so loading the same rows again
-    changes nothing.
+    ``segment`` names the micro-batch or drain that loads them.  It is the
+    partition of all that is written, so loading it again replaces it, and a
+    late delivery for an interval that is already loaded adds to that
+    interval: its size cut goes on from the readings loaded before.
     """
     indexed = ordered_index(rows, DELIVERY_ORDER, "seq")
     per_interval = indexed.groupBy("interval").agg(F.min("seq").alias("_first"))
-    offsets = _consumed_offsets(spark, layout)
+    offsets = _consumed_offsets(spark, layout, segment)
     if offsets is not None:
         per_interval = per_interval.join(offsets, "interval", "left")
     else:
         per_interval = per_interval.withColumn("_consumed", F.lit(None).cast("bigint"))
-    indexed = join_small(indexed, per_interval, "interval")
+    indexed = indexed.join(per_interval, "interval")
     rank = F.coalesce(F.col("_consumed"), F.lit(0)) + F.col("seq") - F.col("_first")
     chunk = F.floor(rank / layout.batch_readings).cast("bigint")
     batch_id = F.concat_ws("-", F.col("interval").cast("string"), chunk.cast("string"), F.lit(segment))
@@ -221,13 +222,16 @@ def load_readings(spark: SparkSession, rows: DataFrame, layout: IngestLayout, se
     try:
         replace_partitions(
             kept(judged).select("message_id", "delivered_at", "tstamp", "latitude", "longitude", "speed",
-                                "trip_id", "batch_id"),
-            layout.loaded, ["batch_id"],
+                                "trip_id", "batch_id", F.lit(segment).alias("segment")),
+            layout.loaded, ["segment"],
         )
         replace_partitions(
-            rejected(judged).select("message_id", "delivered_at", "violations", "speed", "tstamp", "batch_id"),
-            layout.rejected, ["batch_id"],
+            rejected(judged).select("message_id", "delivered_at", "violations", "speed", "tstamp", "batch_id",
+                                    F.lit(segment).alias("segment")),
+            layout.rejected, ["segment"],
         )
+        loaded = rows.groupBy("interval").agg(F.count(F.lit(1)).alias("n")).withColumn("segment", F.lit(segment))
+        replace_partitions(loaded, layout.consumed, ["segment"])
     finally:
         judged.unpersist()
 
@@ -283,7 +287,7 @@ def load_batch(spark: SparkSession, layout: IngestLayout):
             if newest is not None:
                 complete = rows.filter(F.col("interval") < newest)
                 if complete.take(1):
-                    load_readings(spark, complete, layout, "main")
+                    load_readings(spark, complete, layout, f"m{epoch_id}")
                 _write_pending(spark, layout, rows.filter(F.col("interval") == newest), epoch_id)
             else:
                 _write_pending(spark, layout, None, epoch_id)
@@ -311,10 +315,6 @@ def drain(spark: SparkSession, layout: IngestLayout) -> None:
     try:
         if rows.take(1):
             load_readings(spark, rows, layout, f"d{epoch}")
-            consumed = rows.groupBy("interval").agg(F.count(F.lit(1)).alias("n")).withColumn(
-                "epoch", F.lit(epoch).cast("bigint")
-            )
-            replace_partitions(consumed, layout.consumed, ["epoch"])
         _write_pending(spark, layout, None, epoch)
     finally:
         rows.unpersist()
@@ -342,7 +342,7 @@ def run_ingest(spark: SparkSession, source: str, layout: IngestLayout, trigger:
 
 def read_loaded(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Rows loaded so far: message_id, delivered_at, tstamp, latitude, longitude, speed, trip_id."""
-    return read_partitioned(spark, layout.loaded, _LOADED_SCHEMA).drop("batch_id")
+    return read_partitioned(spark, layout.loaded, _LOADED_SCHEMA).drop("batch_id", "segment")
 
 
 def read_received(spark: SparkSession, layout: IngestLayout) -> DataFrame:
