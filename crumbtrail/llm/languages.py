@@ -69,7 +69,11 @@ class LanguageFilters:
     @classmethod
     def learn(cls, counts: dict[str, dict[int, int]]) -> LanguageFilters:
         """Filters from n-gram counts by language."""
-        languages = sorted(counts)[:MOST_LANGUAGES]
+        if not counts:
+            return cls([], np.zeros(1 << TABLE_BITS, np.uint8))
+        languages = sorted(counts)
+        if len(languages) > MOST_LANGUAGES:
+            raise ValueError(f"{len(languages)} languages are more than the {MOST_LANGUAGES} bits of a table entry")
         kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= len(languages))
         grams = np.array(sorted({gram for count in counts.values() for gram in count}), np.uint32)
         seen = np.array([[counts[x].get(gram, 0) for gram in grams.tolist()] for x in languages]).reshape(len(languages), -1)
