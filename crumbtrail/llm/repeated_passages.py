@@ -113,7 +113,7 @@ def later_windows(docs: DataFrame) -> DataFrame:
         """The first of equal windows in a batch goes on to the grouping; later ones are sure to be repeats."""
         unpacker = zstandard.ZstdDecompressor()
         maps = [np.frombuffer(unpacker.decompress(row), np.uint8) for row in sent.value]
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=4 << 20):
             hashes, texts, starts = windows(batch)
             for row, held in enumerate(maps):
                 place = _counters(hashes, row)

@@ -144,14 +144,16 @@ def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(start - before, count)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds a few megabytes of text, or one text."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds ``size`` bytes of text, or one text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
-            upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK_BYTES, "right"))
+            upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right"))
             upto = max(upto, at + 1)
             yield batch.slice(at, upto - at)
             at = upto
