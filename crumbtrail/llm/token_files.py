@@ -38,10 +38,12 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 4_000
 #: Words and word parts whose ids a worker remembers.
-KNOWN_WORDS = 3 << 17
+KNOWN_WORDS = 1 << 19
 # White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACES = re.compile(f"[{_SPACE}] ")
+_SPACES = re.compile(f"[{_SPACE}] | \n")
+# A line break that is not the last white space before a word.
+_BREAKS = re.compile(f"\n(?:[{_SPACE}]|\\Z)")
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LATIN = re.compile("[\0-\u024f]*")
 #: The split pattern of byte-level tokenizers, for texts of Latin characters.
@@ -83,7 +85,8 @@ class TextEncoder:
 
     Such a tokenizer ends a token wherever white space follows another
     character, so the ids of a text are those of its words, each with the
-    space before it, and a word seen before needs no second encoding.
+    space or line break before it, and a word seen before needs no second
+    encoding.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -93,12 +96,26 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.characters = _byte_characters()
         self.parts = _Known(self._encode_part)
-        self.words = _Known(lambda word: self._encode_piece(" " + word))
+        self.words = _Known(self._encode_word)
 
     def _encode_part(self, part: str) -> bytes:
-        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))
+        if part.isascii() and part.isprintable():
+            written = part.replace(" ", self.characters[32])
+        else:
+            written = part.encode().decode("latin-1").translate(self.characters)
+        tokens = self.model.tokenize(written)
         return array(self.dtype.char, [token.id for token in tokens]).tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        piece = word if word.startswith("\n") else " " + word
+        if not (piece.isascii() or _LATIN.fullmatch(piece)):
+            return self._encode_piece(piece)
+        parts = [piece] if word.isalpha() else _PART.findall(piece)
+        if len(parts) == 1:
+            return self._encode_part(piece)
+        # A part after a space is a word itself, remembered once for both uses.
+        return b"".join([self.words[part[1:]] if part[0] == " " else self.parts[part] for part in parts])
+
     def _encode_piece(self, piece: str) -> bytes:
         if _LATIN.fullmatch(piece):
             return b"".join([self.parts[part] for part in _PART.findall(piece)])
@@ -113,6 +130,8 @@ class TextEncoder:
         """Serialised ids of a text."""
         if _SPACES.search(text):
             return b"".join([self._encode_piece(piece) for piece in _PIECE.findall(text)])
+        if not _BREAKS.search(text):
+            text = text.replace("\n", " \n")
         first, *words = text.split(" ")
         return self._encode_piece(first) + b"".join(map(self.words.__getitem__, words))
 
