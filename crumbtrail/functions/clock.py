@@ -54,7 +54,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def local_wall_clock(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """The instant as wall-clock time in ``zone`` (daylight saving applied)."""
-    return F.convert_timezone(None, F.lit(zone), instant.cast("timestamp"))
+    seconds = (F.unix_micros(instant.cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_day_label(instant: Column, zone: str = LOCAL_ZONE) -> Column:

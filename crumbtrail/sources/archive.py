@@ -3,8 +3,7 @@
 The archive is one text line per received message, grouped by the Los
 Angeles day of arrival (``archive_day``); ``line_no`` is the line's position
 in its day's file and stands for arrival order.  It can come either as a
-table of lines or as the NDJSON folder written by
-:func:`crumbtrail.sinks.archive.write_archive`.
+table of lines or as the text folder that the stream's archive query writes.
 
 Lines are classified once: blank (skipped), a single JSON object (a reading)
 or anything else (corrupt, set aside instead of failing the load).
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbtrail.functions.readings import decode_object, explode_objects, is_blank, typed_fields
+from crumbtrail.operators.sequence import ordered_index
 
 # Each archive day is one batch; line_no is arrival order within it.
 ARCHIVE_BATCH = ("archive_day",)
@@ -29,6 +29,23 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("archive_day", "line_no", "line")
 
 
+def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text archive, numbered in arrival order.
+
+    The archive query sorts each micro-batch, so arrival order is that of the
+    micro-batches, of the files in each, and of the lines in a file.
+    """
+    lines = spark.read.schema("line string, archive_day string, epoch bigint").text(path)
+    placed = lines.select(
+        "archive_day", "epoch", "line",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    numbered = ordered_index(placed, ["archive_day", "epoch", "_file", "_block", "_line"], "line_no")
+    return numbered.select("archive_day", "line_no", "line")
+
+
 def select_days(lines: DataFrame, days: Iterable[str] | None = None, first: str | None = None,
                 last: str | None = None) -> DataFrame:
     """Keep the named archive days, or an inclusive ``yyyyMMdd`` range.

@@ -158,7 +158,9 @@ def archive_batch(layout: IngestLayout):
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lines = archive_lines(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+            # Files and their lines follow arrival order, which the text itself does not hold.
+            order = ["archive_day", "epoch", "delivered_at", "message_id", "line"]
+            lines = lines.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
             (
                 lines.select("line", "archive_day", "epoch").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("archive_day", "epoch")
