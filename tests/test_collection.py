@@ -13,6 +13,8 @@ import pytest
 
 from crumbtrail.plans import collect_jobs
 from crumbtrail.sources.collection import roster_ids
+from tests import brute
+from tests.test_deliveries import _bag
 
 
 def _rows(spark, path, cols):
@@ -111,6 +113,24 @@ def test_snapshot_sink_names_files_by_local_time(spark, data_dir, folder):
     assert got == expected
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_fetched_days_are_loaded_from_their_snapshots(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    rows = _rows(spark, f"{tables}/fetch_responses.parquet",
+                 ["requested_at", "response_id", "http_status", "charset", "body"])
+    readings = []
+    for at, rid, status, charset, body in sorted(rows, key=lambda r: r[:2]):
+        for pos, item in enumerate(_outcome(status, charset, body)[2] or []):
+            if isinstance(item, dict):
+                day = at.astimezone(ZoneInfo("America/Los_Angeles")).strftime("%Y%m%d")
+                readings.append({"fetch_day": day, "seq": (at, rid, pos), **brute.typed(item)})
+    judged = brute.judge_by(readings, lambda r: r["fetch_day"])
+    got = collect_jobs.fetched_day_load(spark, tables)
+    assert _bag([r.asDict() for r in got.collect()], got.columns) == _bag(
+        [r for r in judged if not r["violations"]], got.columns
+    )
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_snapshot_scan_and_republish(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
