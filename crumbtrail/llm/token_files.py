@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,12 @@ class TextEncoder:
         return self._encode_piece(first) + b"".join(map(self.words.__getitem__, words))
 
 
+@cache
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The process's encoder for a tokenizer file, which takes longer to load than many texts to encode."""
+    return TextEncoder(tokenizer_file)
+
+
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     """A zstandard dictionary from the ids of the short ones among about ``SAMPLE_DOCUMENTS`` documents.
 
@@ -167,7 +174,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     ).write.parquet(f"{path}/dictionary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         packer = _compressor(dictionary)
         end = np.array([END_ID], encoder.dtype).tobytes()
         width = encoder.dtype.itemsize
