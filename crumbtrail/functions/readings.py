@@ -66,9 +66,9 @@ _WRAPPED_SCHEMA = (
 # Strict JSON: no single quotes; NaN and +/-Infinity are accepted as numbers.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
-# A decimal numeral: optional sign, digits with an optional point and
-# fraction, optional exponent, with white space around it.
-DECIMAL_NUMERAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
+# A decimal numeral: optional sign, digits with an optional point before,
+# between or after them, optional exponent, with white space around it.
+DECIMAL_NUMERAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # An integer: optional sign and digits, nothing else.
 INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 # A text that is empty once white space is trimmed.

@@ -63,6 +63,13 @@ def trip_window(batch: Sequence[str], order: Sequence[str]):
     )
 
 
+def with_event_time(readings: DataFrame) -> DataFrame:
+    """Add the parsed operating day (``opd``) and the event time (``tstamp``)."""
+    return readings.withColumn("opd", parse_opd_date(F.col("opd_date"))).withColumn(
+        "tstamp", event_timestamp(F.col("opd"), F.col("act_time"))
+    )
+
+
 def derive_kinematics(readings: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add event time, trip position, lag, deltas, raw and backfilled speed.
 
@@ -71,9 +78,7 @@ def derive_kinematics(readings: DataFrame, batch: Sequence[str], order: Sequence
     reading's time does not advance past its predecessor's in trip order.
     Readings outside any trip get nulls (and ``non_increasing`` false).
     """
-    timed = readings.withColumn("opd", parse_opd_date(F.col("opd_date"))).withColumn(
-        "tstamp", event_timestamp(F.col("opd"), F.col("act_time"))
-    )
+    timed = with_event_time(readings)
     has_trip = F.col("vehicle_id").isNotNull() & F.col("trip_id").isNotNull()
     # Readings outside trips get a window partition of their own, instead of sharing the null key on one task.
     timed = timed.withColumn("_alone", F.when(~has_trip, F.struct(*order)))

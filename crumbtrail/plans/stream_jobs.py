@@ -15,11 +15,12 @@ from crumbtrail.sources.tables import table_path
 from crumbtrail.streaming.ingest import (
     IngestLayout,
     delivery_stream,
-    read_archive_index,
+    read_archive,
     read_loaded,
     run_ingest,
     start_archive,
 )
+from crumbtrail.streaming.positions import read_positions, start_positions
 
 
 def stream_source(tables_dir: str, name: str = "bus_messages") -> str:
@@ -45,7 +46,14 @@ def archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every deliverable payload by Los Angeles arrival day; return the archive read back."""
     layout = IngestLayout(fresh_folder(spark, "archive_sink"))
     start_archive(delivery_stream(spark, stream_source(tables_dir)), layout).awaitTermination()
-    return read_archive_index(spark, layout)
+    return read_archive(spark, layout)
+
+
+def fleet_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known position of every vehicle once the whole stream is consumed."""
+    root = fresh_folder(spark, "fleet_positions")
+    start_positions(delivery_stream(spark, stream_source(tables_dir)), root).awaitTermination()
+    return read_positions(spark, root)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,3 +70,12 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
     )
     return df.select("fetch_day", "file_name", "response_id", "content")
+
+
+def snapshot_files(snapshots: DataFrame) -> DataFrame:
+    """Saved snapshots as ``(path, content)``, named as :func:`crumbtrail.sources.collection.snapshot_readings` expects.
+
+    Two responses of one vehicle in the same second differ in the folder above the day's.
+    """
+    path = F.concat_ws("/", "response_id", F.concat(F.lit("breadcrumb_data_"), "fetch_day"), "file_name")
+    return snapshots.select(path.alias("path"), "content")

@@ -4,7 +4,7 @@ Two queries share one delivery source, each with its own checkpoint:
 
 * the **archive** query appends every non-empty payload that is one JSON
   value, before any validation, to NDJSON text partitioned by the Los Angeles
-  arrival day (plus an identity table of message id and delivery time), and
+  arrival day (with message id and delivery time in a table beside it), and
   sets aside the rest as corrupt payloads;
 * the **load** query counts every delivery, decodes readings and cleans each
   delivery batch on its own: a batch is a 1,200-s interval of delivery time
@@ -60,7 +60,8 @@ _REJECTED_SCHEMA = (
     "tstamp timestamp_ntz, batch_id string, segment string"
 )
 _CONSUMED_SCHEMA = "interval bigint, n bigint, segment string"
-_INDEX_SCHEMA = "message_id bigint, delivered_at timestamp, line string, archive_day string, epoch bigint"
+_ARCHIVE_SCHEMA = "line string, archive_day string, epoch bigint"
+_INDEX_SCHEMA = "message_id bigint, delivered_at timestamp, line_sha2 string, archive_day string, epoch bigint"
 
 
 @dataclass(frozen=True)
@@ -151,6 +152,10 @@ def unarchivable(deliveries: DataFrame) -> DataFrame:
     return deliveries.filter(nonempty(F.col("data")) & ~one_json_value(F.col("data")))
 
 
+def _line_key():
+    return F.sha2("line", 256).alias("line_sha2")
+
+
 def archive_batch(layout: IngestLayout):
     """``foreachBatch`` writer of the archive, idempotent per micro-batch."""
 
@@ -166,7 +171,8 @@ def archive_batch(layout: IngestLayout):
                 .option("partitionOverwriteMode", "dynamic").partitionBy("archive_day", "epoch")
                 .text(layout.archive)
             )
-            replace_partitions(lines, layout.archive_index, ["archive_day", "epoch"])
+            index = lines.select("message_id", "delivered_at", _line_key(), "archive_day", "epoch")
+            replace_partitions(index, layout.archive_index, ["archive_day", "epoch"])
             lines.unpersist()
             bad = unarchivable(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
             replace_partitions(bad, layout.archive_corrupt, ["epoch"])
@@ -183,9 +189,16 @@ def start_archive(stream: DataFrame, layout: IngestLayout, trigger: dict | None
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_archive_index(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Archived lines with their delivery identity."""
-    return read_partitioned(spark, layout.archive_index, _INDEX_SCHEMA).select(
+def read_archive(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Lines of the text archive with the message id and delivery time kept beside it.
+
+    Equal lines of a micro-batch are interchangeable, so each delivery finds
+    its line by digest among the distinct ones.
+    """
+    lines = spark.read.schema(_ARCHIVE_SCHEMA).text(layout.archive)
+    distinct = lines.groupBy("archive_day", "epoch", _line_key()).agg(F.first("line").alias("line"))
+    index = read_partitioned(spark, layout.archive_index, _INDEX_SCHEMA)
+    return index.join(distinct, ["archive_day", "epoch", "line_sha2"]).select(
         "archive_day", "message_id", "delivered_at", "line"
     )
 

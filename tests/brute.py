@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
-NUMERAL = re.compile(r"[ \t\n\r\f\v]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*")
+NUMERAL = re.compile(r"[ \t\n\r\f\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*")
 INTEGER = re.compile(r"[+-]?[0-9]+")
 OPD = re.compile(r"([0-9]{2})([A-Za-z]{3})([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})")
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]

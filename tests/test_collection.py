@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import csv
+import http.client
 import io
 import json
 import re
+import urllib.request
 from collections import Counter
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from crumbtrail.plans import collect_jobs
-from crumbtrail.sources.collection import roster_ids
+from crumbtrail.sinks.messages import snapshot_files
+from crumbtrail.sources.collection import array_elements, decoded_body, roster_ids, snapshot_readings
+from crumbtrail.sources.fetch import HttpFetcher
 from tests import brute
 from tests.test_deliveries import _bag
 
@@ -164,3 +169,40 @@ def test_replay_duplicate_audit(spark, data_dir, folder):
     expected = {k: n for k, n in rows.items() if n > 1}
     got = {tuple(r)[:5]: r["copies"] for r in collect_jobs.replay_duplicate_audit(spark, tables).collect()}
     assert got == expected
+
+
+def test_elements_are_json_text(spark):
+    # A made-up body: strings that look like other values, and numbers that plain JSON lacks.
+    text = r'["abc", "", "NaN", NaN, null, {"a": -Infinity, "=b": "x\"NaN\"=\\"}, "{\"c\":1}", [1, "\"=d"]]'
+    rows = spark.createDataFrame([(text,)], "text string").select(F.explode(array_elements(F.col("text"))))
+    got = [json.loads(row[0]) for row in rows.collect()]
+    assert json.dumps(got) == json.dumps(json.loads(text))
+
+
+def test_bodies_in_declared_charsets(spark):
+    # Made-up bodies; the last three do not decode.
+    rows = [("é€".encode(name), name) for name in ("utf-8", "UTF-16", "windows-1252", "utf-16-le")]
+    rows += [(b"ok", None), (b"\xff", "utf-8"), (b"a", "utf-16"), (b"a", "no such charset")]
+    df = spark.createDataFrame([(bytearray(body), name) for body, name in rows], "body binary, charset string")
+    got = [row[0] for row in df.select(decoded_body(F.col("body"), F.col("charset"))).collect()]
+    assert got == ["é€"] * 4 + ["ok", None, None, None]
+
+
+def test_fetcher_records_failures(tmp_path, monkeypatch):
+    (tmp_path / "2044").write_text("[]")
+    fetch = HttpFetcher(f"file://{tmp_path}/{{}}")
+    assert fetch("2044")[::2] == (200, b"[]")
+    assert fetch("2045")[:3] == (None, None, None)
+
+    def cut_off(*_args, **_options):
+        raise http.client.IncompleteRead(b"[")
+
+    monkeypatch.setattr(urllib.request, "urlopen", cut_off)
+    status, _charset, body, error = fetch("2044")
+    assert (status, body) == (None, None) and error
+
+
+def test_saved_snapshots_can_be_scanned(spark, small_dir):
+    saved = snapshot_files(collect_jobs.snapshot_sink(spark, small_dir))
+    got = Counter(row[0] for row in snapshot_readings(saved).select("reading").collect())
+    assert got == Counter(row[0] for row in collect_jobs.explode_readings(spark, small_dir).select("reading").collect())

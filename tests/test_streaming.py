@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 from zoneinfo import ZoneInfo
 
 from crumbtrail.plans import stream_jobs
+from crumbtrail.sources.archive import read_text_archive
+from crumbtrail.sources.messages import DELIVERY_SCHEMA
+from crumbtrail.streaming.ingest import (
+    IngestLayout,
+    delivery_stream,
+    drain,
+    read_archive,
+    run_ingest,
+    start_archive,
+    start_load,
+    stop_gracefully,
+)
+from crumbtrail.streaming.positions import read_positions, start_positions
 from tests import brute
 from tests.test_deliveries import _bag, _deliveries
 
@@ -50,3 +64,54 @@ def test_message_source_passes_rows_unchanged(spark, data_dir):
     rows = Counter(_deliveries(spark, data_dir, "sf0.001"))
     got = Counter(tuple(r) for r in stream_jobs.message_source(spark, f"{data_dir}/sf0.001").collect())
     assert got == rows
+
+
+def test_archive_lines_come_from_the_text(spark, small_dir, tmp_path):
+    layout = IngestLayout(str(tmp_path))
+    start_archive(delivery_stream(spark, stream_jobs.stream_source(small_dir)), layout).awaitTermination()
+    text = Counter((r["archive_day"], r["line"]) for r in read_text_archive(spark, layout.archive).collect())
+    assert text == Counter((r["archive_day"], r["line"]) for r in read_archive(spark, layout).collect())
+
+
+def _split(spark, data_dir, folder, parts):
+    """Deliveries of a table, in arrival order, in files of their own."""
+    rows = sorted(_deliveries(spark, data_dir, "sf0.001"), key=lambda r: (r[2], r[0]))
+    size = -(-len(rows) // parts)
+    for n in range(parts):
+        yield spark.createDataFrame(rows[n * size : (n + 1) * size], DELIVERY_SCHEMA).coalesce(1), f"{folder}/{n}"
+
+
+def test_a_stream_stopped_midway_loses_and_repeats_nothing(spark, data_dir, tmp_path):
+    for part, path in _split(spark, data_dir, f"{tmp_path}/topic", 4):
+        part.write.parquet(path)
+    layout, source = IngestLayout(f"{tmp_path}/ingest"), f"{tmp_path}/topic/*/*.parquet"
+    query = start_load(spark, delivery_stream(spark, source, 1), layout, {"processingTime": "0 seconds"})
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.1)
+    stop_gracefully(query)
+    drain(spark, layout)
+    run_ingest(spark, source, layout, max_files_per_trigger=1, archive=False)
+    done = spark.read.parquet(layout.loaded).select("message_id", "delivered_at").unionAll(
+        spark.read.parquet(layout.rejected).select("message_id", "delivered_at")
+    )
+    expected = brute.delivery_readings(_deliveries(spark, data_dir, "sf0.001"))
+    assert Counter(map(tuple, done.collect())) == Counter((r["message_id"], r["delivered_at"]) for r in expected)
+
+
+def test_positions_outlast_a_restart(spark, data_dir, tmp_path):
+    source = f"{tmp_path}/topic/*/*.parquet"
+    # The newest deliveries come first, so the later ones must not replace them.
+    for part, path in reversed(list(_split(spark, data_dir, f"{tmp_path}/topic", 2))):
+        part.write.parquet(path)
+        start_positions(delivery_stream(spark, source), f"{tmp_path}/fleet").awaitTermination()
+    readings = brute.judge_by(brute.delivery_readings(_deliveries(spark, data_dir, "sf0.001")), lambda r: 0)
+    best = {}
+    for r in readings:
+        if r["tstamp"] is None or {"V1", "V2", "V3", "V5", "V6"} & set(r["violations"]):
+            continue
+        rank = (r["tstamp"], -r["delivered_at"].timestamp(), -r["message_id"])
+        best[r["vehicle_id"]] = max(best.get(r["vehicle_id"], (rank, r)), (rank, r), key=lambda x: x[0])
+    cols = ["vehicle_id", "trip_id", "tstamp", "latitude", "longitude", "delivered_at"]
+    got = [r.asDict() for r in read_positions(spark, f"{tmp_path}/fleet").collect()]
+    assert _bag(got, cols) == _bag([r for _rank, r in best.values()], cols)
+    assert got
