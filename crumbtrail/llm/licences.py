@@ -88,6 +88,13 @@ RULES = [
     (["agpl-3"], "AGPL-3.0-or-later"),
     (["unlicense"], "Unlicense"),
 ]
+#: White space after a sentence.  "v. 2.0" names a version, and notices of the GNU
+#: licences go on after "Free Software Foundation;".
+_SENTENCE_END = r"(?<=[.:;!?])(?<!\bFoundation;)(?!(?<=\b[vV]\.)\s[^\p{L}\p{N}]*\p{N})\s+"
+#: Lines without letters and digits: blank ones, also in comments, and rulers.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+#: Comment marks that are words; others vanish when sentences are normalised.
+_WORD_MARKS = r"(?im)^[^\p{L}\p{N}\n]*(?:dnl|rem|c)(?![\p{L}\p{N}])"
 #: Every known sentence has one of these.
 TRIGGERS = ["licen", "permission", "redistribut", "warrant", "public domain", "sed under", "ted under"]
 
@@ -141,15 +148,17 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     ``licences`` lists the licences found, sorted; ``unmatched`` the known
     sentences that complete no rule.  Texts are read twice: by sentences, which
     may run over lines, and line by line, for statements on a line of their
-    own.  Null and empty texts have neither.  Other columns are ignored.
+    own.  Comment marks at line starts do not matter.  Null and empty texts have
+    neither.  Other columns are ignored.
     """
     known = F.create_map(*[F.lit(x) for pair in known_sentences().items() for x in pair])
     lowered = F.lower("text")
     likely = F.lit(False)
     for trigger in TRIGGERS:
         likely = likely | F.contains(lowered, F.lit(trigger))
-    by_sentence = F.split("text", r"(?<=[.:;!?])\s+|\n\s*\n")
-    by_line = F.split("text", r"\n")
+    plain = F.regexp_replace("text", _WORD_MARKS, "")
+    by_sentence = F.split(plain, f"{_SENTENCE_END}|{_PARAGRAPH_END}")
+    by_line = F.split(plain, r"\n")
     views = [apply_rules(recognised(view, known)) for view in (by_sentence, by_line)]
     read_both = F.when(likely, F.array(*views))
     licences = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda one: one["licences"]))))

@@ -51,6 +51,123 @@ def test_licences(spark):
     assert found[2][1] == ["bsd-source"]
 
 
+#: Notices as their publishers word and wrap them, with a made-up holder.
+BSD_2 = """Copyright (c) 2019 Jane Doe
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+GNU = """Copyright (C) 2019 Jane Doe
+
+This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+MIT_GRANT = """Copyright (c) 2019 Jane Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+NOTICES = [
+    (MIT_GRANT, "MIT"),
+    (
+        f"""{MIT_GRANT}
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY.""",
+        "MIT",
+    ),
+    (
+        """Copyright (c) 2019 Jane Doe
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+        "ISC",
+    ),
+    (BSD_2, "BSD-2-Clause"),
+    (
+        f"""{BSD_2}
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+        "BSD-3-Clause",
+    ),
+    (
+        """Copyright 2019 Jane Doe
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+        "Apache-2.0",
+    ),
+    (
+        """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "MPL-2.0",
+    ),
+    (
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/.""",
+        "MPL-2.0",
+    ),
+    (GNU.format(";", "", ";", 2), "GPL-2.0-or-later"),
+    (
+        """Copyright (C) 2019 Jane Doe
+
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+        "GPL-2.0-only",
+    ),
+    (GNU.format(":", "", ",", 3), "GPL-3.0-or-later"),
+    (GNU.format(":", "Lesser ", ",", 3), "LGPL-3.0-or-later"),
+    (GNU.format(":", "Affero ", ",", 3), "AGPL-3.0-or-later"),
+    (
+        """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means.""",
+        "Unlicense",
+    ),
+]
+
+
+@pytest.mark.parametrize("mark", ["", "# ", "// ", " * ", "-- ", "dnl ", "REM ", "C     ", '.\\" '])
+def test_published_notices(spark, mark):
+    assert {licence for _, licence in NOTICES} == {licence for _, licence in licences.RULES}
+    texts = ["\n".join(f"{mark}{line}".rstrip() for line in notice.split("\n")) for notice, _ in NOTICES]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: (row.licences, row.unmatched) for row in licences.scan_licences(frame).collect()}
+    assert found == {i: ([licence], []) for i, (_, licence) in enumerate(NOTICES)}
+
+
 def test_every_known_sentence_has_a_trigger():
     texts = [*licences.SENTENCES.values(), *(form.format("x") for form in licences.STATEMENTS), "SPDX-License-Identifier"]
     assert all(any(trigger in text.lower() for trigger in licences.TRIGGERS) for text in texts)
