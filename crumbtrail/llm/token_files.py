@@ -87,13 +87,14 @@ class TextEncoder:
     Such a tokenizer ends a token wherever white space follows another
     character, so the ids of a text are those of its words, each with the
     space or line break before it, and a word seen before needs no second
-    encoding.
+    encoding.  Texts that hold an added token, such as an end marker, are
+    encoded whole, as the library finds those before it splits words.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.characters = _byte_characters()
         self.parts = _Known(self._encode_part)
@@ -120,7 +121,10 @@ class TextEncoder:
     def _encode_piece(self, piece: str) -> bytes:
         if _LATIN.fullmatch(piece):
             return b"".join([self.parts[part] for part in _PART.findall(piece)])
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        return self._encode_whole(piece)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def forget(self) -> None:
         """Free what is remembered; the worker's next task may be of another kind."""
@@ -129,6 +133,9 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Serialised ids of a text."""
+        for token in self.added:
+            if token in text:
+                return self._encode_whole(text)
         if _SPACES.search(text):
             return b"".join([self._encode_piece(piece) for piece in _PIECE.findall(text)])
         if not _BREAKS.search(text):
