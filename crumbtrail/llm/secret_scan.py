@@ -28,7 +28,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_KEY_LIKE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])")
+_KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_DIGIT = re.compile(r"[0-9]")
+_SEPARATORS = re.compile(r"[+/_=-]+")
 #: Digests have one of the usual lengths in hexadecimal digits; identifiers are
 #: UUIDs and plain numbers.
 _DIGEST = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}")
@@ -59,7 +61,9 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding, ratio: float = CHARAC
         start, end = m.span()
         if any(a < end and start < b for _, a, b in known) or _DIGEST.fullmatch(m[0]) or _IDENTIFIER.fullmatch(m[0]):
             continue
-        if end - start < ratio * len(vocabulary.encode_ordinary(m[0])):
+        # Without digits it may be a path or a constant, whose parts are read as words.
+        run = m[0] if _DIGIT.search(m[0]) else _SEPARATORS.sub(" ", m[0])
+        if len(run) < ratio * len(vocabulary.encode_ordinary(run)):
             found.append(("random", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
