@@ -95,8 +95,8 @@ _SENTENCE_END = r"(?<=[.:;!?])(?<!\bFoundation;)(?!(?<=\b[vV]\.)\s[^\p{L}\p{N}]*
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 #: Comment marks that are words; others vanish when sentences are normalised.
 _WORD_MARKS = r"(?im)^[^\p{L}\p{N}\n]*(?:dnl|rem|c)(?![\p{L}\p{N}])"
-#: Every known sentence has one of these.
-TRIGGERS = ["licen", "permission", "redistribut", "warrant", "public domain", "sed under", "ted under"]
+#: Every known sentence has one of these, each in a single word, as words may have any white space between them.
+TRIGGERS = ["licen", "permission", "distribut", "warrant", "released", "unencumbered"]
 
 
 def normalised(sentence: Column) -> Column:

@@ -44,10 +44,12 @@ def test_licences(spark):
         "nothing under here",
         None,
         "",
+        "Released\nunder GPLv3.",
     ]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row.doc_id: (row.licences, row.unmatched) for row in licences.scan_licences(frame).collect()}
     assert [found[i][0] for i in range(7)] == [["MIT"], ["Apache-2.0"], [], ["CC-BY-NC-4.0", "MIT"], [], [], []]
+    assert found[7][0] == ["GPL-3.0"]
     assert found[2][1] == ["bsd-source"]
 
 
