@@ -9,14 +9,14 @@ so what is broadcast stays bounded.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbtrail.llm.tables import read, staged
+from crumbtrail.llm.tables import read
 from crumbtrail.llm.words import Words, sequence_hashes, small_batches, split_words, window_starts
 
 WINDOW = 13
@@ -84,16 +84,17 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[WindowSet]:
         yield WindowSet([(row.item_id, row.text) for row in mine.select("item_id", "text").collect()])
 
 
-def find_hits(docs: DataFrame, windows: WindowSet) -> DataFrame:
-    """Per document: n_words, word spans covered by the windows, and their item ids."""
-    sent = docs.sparkSession.sparkContext.broadcast(windows)
+def find_hits(docs: DataFrame, blocks: Iterable[WindowSet]) -> DataFrame:
+    """Per document: n_words, word spans covered by the windows of all blocks, and their item ids."""
+    sent = [docs.sparkSession.sparkContext.broadcast(windows) for windows in blocks]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = split_words(batch.column(1), "alnum", lower=True)
             spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             items: list[set[str]] = [set() for _ in range(batch.num_rows)]
-            for at, length, found in sorted(sent.value.hits(words), key=lambda hit: hit[:2]):
+            hits = [hit for windows in sent for hit in windows.value.hits(words)]
+            for at, length, found in sorted(hits, key=lambda hit: hit[:2]):
                 doc = int(np.searchsorted(words.first, at, "right")) - 1
                 items[doc] |= found
                 start = at - int(words.first[doc])
@@ -115,45 +116,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with A-Z lower-cased.  An item with fewer than 13 words is one window.  A
     word inside a window of any item is hit; ``items`` lists the ids of items
     with such windows, sorted as strings.  Null and empty texts have no words
-    and are clean.  Documents that share a ``doc_id`` are judged one by one
-    while the benchmark fits one block, and otherwise need distinct ids.
+    and are clean.  Documents that share a ``doc_id`` are judged one by one.
     """
-    found = None
-    for windows in benchmark_blocks(benchmark):
-        more = find_hits(docs, windows)
-        found = more if found is None else _merged(staged(found, "hits"), more)
+    found = find_hits(docs, benchmark_blocks(benchmark))
     covered = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
     return found.select("doc_id", "n_words", covered.alias("n_hit"), "items").withColumn(
         "contaminated", F.expr(f"n_hit > 0 and {SHARE} * n_hit >= n_words")
     )
 
 
-def _merged(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Hits of two benchmark blocks, with overlapping spans united."""
-    spans = F.array_sort(F.flatten(F.collect_list("hits")))
-    united = F.aggregate(
-        spans,
-        F.expr("cast(array() as array<struct<start: int, end: int>>)"),
-        lambda done, hit: F.when(
-            (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= hit["start"]),
-            F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(
-                    F.struct(
-                        F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-                        F.greatest(F.try_element_at(done, F.lit(-1))["end"], hit["end"]).alias("end"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(hit))),
-    )
-    return (
-        one.union(other)
-        .groupBy("doc_id", "n_words")
-        .agg(united.alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    )
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all columns, without contaminated documents.
 
