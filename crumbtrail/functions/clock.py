@@ -67,3 +67,14 @@ def local_day_label(instant: Column, zone: str = LOCAL_ZONE) -> Column:
 def local_time_label(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """``yyyyMMdd_HHmmss`` of the instant in ``zone``, truncated to the second."""
     return F.date_format(local_wall_clock(instant, zone), "yyyyMMdd_HHmmss")
+
+
+def wall_micros(time: Column) -> Column:
+    """Microseconds of a wall-clock time since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The wall-clock time of :func:`wall_micros`."""
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -96,6 +96,18 @@ def variant_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
 
 
+def one_json_value(text: Column) -> Column:
+    """True when the whole text is exactly one JSON value: object, array, string, number, boolean or ``null``.
+
+    The text is parsed as the first of two array elements.  The second is a
+    number made from the text itself, so nothing inside the text can end the
+    array early and still look whole.
+    """
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    return F.coalesce(F.array_position(elements, mark) == 2, F.lit(False))
+
+
 def _wrapped(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _WRAPPED_SCHEMA, _JSON_OPTIONS)
 

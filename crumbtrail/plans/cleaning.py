@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crumbtrail.operators import rules
 from crumbtrail.operators.rules import DEFAULT_LIMITS, RULE_CODES, Limits, flag_shared_keys, rule_columns, violations
-from crumbtrail.operators.trips import derive_kinematics
+from crumbtrail.operators.trips import derive_kinematics, with_event_time
 
 # The five loaded columns, in load order.
 BREADCRUMB_COLUMNS = ("tstamp", "latitude", "longitude", "speed", "trip_id")
@@ -45,3 +46,12 @@ def kept(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """Readings at least one rule flags (the quarantine)."""
     return judged.filter(F.size("violations") > 0)
+
+
+def positioned(readings: DataFrame) -> DataFrame:
+    """Readings with a time, a vehicle, a trip and a plausible position, whatever the other rules say."""
+    flagged = (
+        rules.required_missing() | rules.latitude_outside() | rules.longitude_outside()
+        | rules.satellites_outside() | rules.act_time_late()
+    )
+    return with_event_time(readings).filter(~flagged & F.col("tstamp").isNotNull())

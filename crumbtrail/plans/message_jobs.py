@@ -17,6 +17,7 @@ from crumbtrail.session import fresh_folder
 from crumbtrail.sinks.files import read_partitioned, replace_partitions
 from crumbtrail.sources.messages import (
     arrival_labels,
+    corrupt_payloads,
     drop_empty_payloads,
     message_readings,
     read_deliveries,
@@ -73,8 +74,10 @@ def ingest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings of the deliveries whose payload is one JSON object."""
-    return message_readings(deliveries_of(spark, tables_dir))
+    """Typed readings of the deliveries whose payload is one JSON object; other payloads are set aside in a table."""
+    deliveries = deliveries_of(spark, tables_dir)
+    corrupt_payloads(deliveries).write.parquet(fresh_folder(spark, "corrupt_payloads"))
+    return message_readings(deliveries)
 
 
 def stream_size_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

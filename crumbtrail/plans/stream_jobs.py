@@ -21,6 +21,7 @@ from crumbtrail.streaming.ingest import (
     start_archive,
 )
 from crumbtrail.streaming.positions import read_positions, start_positions
+from crumbtrail.streaming.trips import read_runs, read_speeds, start_runs, start_speeds
 
 
 def stream_source(tables_dir: str, name: str = "bus_messages") -> str:
@@ -61,3 +62,24 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = IngestLayout(fresh_folder(spark, "stream_ingest"))
     run_ingest(spark, stream_source(tables_dir), layout)
     return read_loaded(spark, layout)
+
+
+def redelivery_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stream with every message counted once, so that a redelivery rejects no reading; return the loaded rows."""
+    layout = IngestLayout(fresh_folder(spark, "redelivery_filter"), once_in_days=7)
+    run_ingest(spark, stream_source(tables_dir), layout, archive=False)
+    return read_loaded(spark, layout)
+
+
+def continuous_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speed of every streamed reading in its undivided trip, once the whole stream is consumed."""
+    root = fresh_folder(spark, "continuous_speed")
+    start_speeds(delivery_stream(spark, stream_source(tables_dir)), root).awaitTermination()
+    return read_speeds(spark, root)
+
+
+def trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each vehicle was in service, as runs without a ten-minute gap, once the whole stream is consumed."""
+    root = fresh_folder(spark, "trip_sessions")
+    start_runs(delivery_stream(spark, stream_source(tables_dir)), root).awaitTermination()
+    return read_runs(spark, root)

@@ -32,15 +32,6 @@ def drop_empty_payloads(deliveries: DataFrame) -> DataFrame:
     return deliveries.filter(nonempty(F.col("data")))
 
 
-def one_json_value(data: Column) -> Column:
-    """True when the payload is exactly one JSON value (object, array, scalar or null)."""
-    wrapped = F.from_json(
-        F.concat(F.lit("["), data, F.lit(",0]")), "array<string>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"},
-    )
-    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
-
-
 def decoded_deliveries(deliveries: DataFrame) -> DataFrame:
     """Non-empty deliveries with their decoded object (``_obj``, null when not one object)."""
     return drop_empty_payloads(deliveries).withColumn("_obj", decode_object(F.col("data")))

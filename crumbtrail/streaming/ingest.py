@@ -9,17 +9,19 @@ Two queries share one delivery source, each with its own checkpoint:
 * the **load** query counts every delivery, decodes readings and cleans each
   delivery batch on its own: a batch is a 1,200-s interval of delivery time
   aligned to 00:00 UTC, cut after every 10,000 readings.  Readings of the
-  newest interval wait in a pending table until a later delivery shows that
-  interval is complete; :func:`drain` loads what is pending when the stream
-  stops, as a batch of its own, and records how far into the interval it
-  got, so a restart continues the cut where the stop left it.
-
-Every write inside ``foreachBatch`` replaces partitions keyed by the
-micro-batch or by the delivery batch, so a replayed micro-batch rewrites the
-same files instead of adding rows: deliveries are archived exactly once and
-loaded at most once, and a committed batch is never loaded twice after a
-restart.  Checkpoints, staging and outputs all live below one root folder,
-which should be in the cluster's shared checkpoint space.
+  newest interval wait until a later delivery shows that the interval is
+  complete; :func:`drain` loads what is waiting when the stream stops, as a
+  batch of its own, and a restart continues the cut where the stop left it.
+
+A stream can be killed at any moment.  What a micro-batch or a drain loads is a
+*segment*, and its rows count only once the segment is marked as done, after
+everything else is written.  A micro-batch first notes which readings it leaves
+waiting, and the next one takes them up unless a drain has loaded them.  A
+replayed micro-batch thus finds what its first run found and writes the same
+files again, so deliveries are archived exactly once and loaded at most once.
+Each micro-batch reads the notes of the one before it, and no older ones.
+Checkpoints, staging and outputs all live below one root folder, which should be
+in the cluster's shared checkpoint space.
 """
 
 from __future__ import annotations
@@ -34,32 +36,31 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from crumbtrail.functions.clock import local_day_label
-from crumbtrail.functions.readings import READING_COLUMNS
+from crumbtrail.functions.readings import READING_COLUMNS, one_json_value
 from crumbtrail.operators.sequence import BATCH_READINGS, FLUSH_SECONDS, flush_interval, ordered_index
-from crumbtrail.plans.cleaning import judge, kept, rejected
+from crumbtrail.plans.cleaning import judge
 from crumbtrail.sinks.files import read_partitioned, replace_partitions
-from crumbtrail.sources.messages import DELIVERY_SCHEMA, corrupt_payloads, message_readings, nonempty, one_json_value
+from crumbtrail.sources.messages import DELIVERY_SCHEMA, corrupt_payloads, message_readings, nonempty
 
-DELIVERY_ORDER = ("delivered_at", "message_id")
+# ``tie`` orders deliveries that are equal in the other two, where that matters.
+DELIVERY_ORDER = ("delivered_at", "message_id", "tie")
 
 _READING_TYPES = {
     "vehicle_id": "bigint", "trip_id": "bigint", "opd_date": "string", "act_time": "double",
     "meters": "double", "latitude": "double", "longitude": "double", "satellites": "double", "hdop": "double",
 }
-_PENDING_SCHEMA = (
-    "message_id bigint, delivered_at timestamp, "
+_WAITING_SCHEMA = (
+    "message_id bigint, delivered_at timestamp, tie string, "
     + ", ".join(f"{c} {_READING_TYPES[c]}" for c in READING_COLUMNS)
-    + ", interval bigint, _marker boolean, epoch bigint"
+    + ", interval bigint"
 )
-_LOADED_SCHEMA = (
+_JUDGED_SCHEMA = (
     "message_id bigint, delivered_at timestamp, tstamp timestamp_ntz, latitude double, longitude double, "
-    "speed double, trip_id bigint, batch_id string, segment string"
+    "speed double, trip_id bigint, violations array<string>, batch_id string, segment string, outcome string"
 )
-_REJECTED_SCHEMA = (
-    "message_id bigint, delivered_at timestamp, violations array<string>, speed double, "
-    "tstamp timestamp_ntz, batch_id string, segment string"
-)
-_CONSUMED_SCHEMA = "interval bigint, n bigint, segment string"
+_COUNTS_SCHEMA = "interval bigint, n bigint"
+_RECEIVED_SCHEMA = "received bigint, nonempty bigint, newest bigint, epoch bigint"
+_SEEN_SCHEMA = "message_id bigint, text_hash bigint, first_at timestamp, day bigint, epoch bigint"
 _ARCHIVE_SCHEMA = "line string, archive_day string, epoch bigint"
 _INDEX_SCHEMA = "message_id bigint, delivered_at timestamp, line_sha2 string, archive_day string, epoch bigint"
 
@@ -71,6 +72,8 @@ class IngestLayout:
     root: str
     flush_seconds: int = FLUSH_SECONDS
     batch_readings: int = BATCH_READINGS
+    #: Count a message once, however often it is delivered; after this many days it may count again.
+    once_in_days: int | None = None
 
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -88,12 +91,8 @@ class IngestLayout:
         return self._p("archive_corrupt")
 
     @property
-    def loaded(self) -> str:
-        return self._p("breadcrumb")
-
-    @property
-    def rejected(self) -> str:
-        return self._p("rejected")
+    def judged(self) -> str:
+        return self._p("judged")
 
     @property
     def corrupt(self) -> str:
@@ -104,12 +103,20 @@ class IngestLayout:
         return self._p("received")
 
     @property
-    def pending(self) -> str:
-        return self._p("_pending")
+    def readings(self) -> str:
+        return self._p("_readings")
+
+    @property
+    def counts(self) -> str:
+        return self._p("_counts")
 
     @property
-    def consumed(self) -> str:
-        return self._p("_consumed")
+    def seen(self) -> str:
+        return self._p("_seen")
+
+    @property
+    def done(self) -> str:
+        return self._p("_done")
 
     def checkpoint(self, query: str) -> str:
         return self._p(f"_checkpoints/{query}")
@@ -205,114 +212,123 @@ def read_archive(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 # --- load query ----------------------------------------------------------
 
-def _consumed_offsets(spark: SparkSession, layout: IngestLayout, segment: str) -> DataFrame | None:
-    """Readings of each interval that other segments have loaded."""
-    consumed = _try_read(spark, layout.consumed, _CONSUMED_SCHEMA)
-    if consumed is None:
-        return None
-    return consumed.filter(F.col("segment") != segment).groupBy("interval").agg(F.sum("n").alias("_consumed"))
+def _mark_done(spark: SparkSession, layout: IngestLayout, step: str) -> None:
+    spark.range(1, numPartitions=1).write.mode("overwrite").parquet(f"{layout.done}/step={step}")
+
 
+def _is_done(spark: SparkSession, layout: IngestLayout, step: str) -> bool:
+    return _try_read(spark, f"{layout.done}/step={step}", "id bigint") is not None
 
-def load_readings(spark: SparkSession, rows: DataFrame, layout: IngestLayout, segment: str) -> None:
-    """Cut ``rows`` (whole intervals, or a drained remainder) into batches, judge and load each.
 
-    ``segment`` names the micro-batch or drain that loads them.  It is the
-    partition of all that is written, so loading it again replaces it, and a
-    late delivery for an interval that is already loaded adds to that
-    interval: its size cut goes on from the readings loaded before.
+def _done_steps(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    steps = _try_read(spark, layout.done, "id bigint, step string")
+    return spark.range(0).select(F.col("id").cast("string").alias("step")) if steps is None else steps.select("step")
+
+
+def _loaded_before(spark: SparkSession, layout: IngestLayout, epoch: int) -> DataFrame:
+    """Readings of each interval that were loaded before micro-batch ``epoch``."""
+    counts = spark.range(0).select(F.col("id").alias("interval"), F.col("id").alias("n"))
+    for segment in (f"m{epoch - 1}", f"d{epoch - 1}"):
+        if _is_done(spark, layout, segment):
+            counts = counts.union(read_partitioned(spark, f"{layout.counts}/{segment}", _COUNTS_SCHEMA))
+    return counts.groupBy("interval").agg(F.sum("n").alias("n"))
+
+
+def load_readings(spark: SparkSession, rows: DataFrame, layout: IngestLayout, segment: str, epoch: int) -> None:
+    """Cut ``rows`` (whole intervals, or a drained remainder) into batches, judge each and write it once.
+
+    ``segment`` names the micro-batch or drain that loads them; loading it
+    again replaces what it wrote.  A late delivery for an interval that is
+    already loaded adds to that interval: its size cut goes on from the
+    readings loaded before.
     """
-    indexed = ordered_index(rows, DELIVERY_ORDER, "seq")
-    per_interval = indexed.groupBy("interval").agg(F.min("seq").alias("_first"))
-    offsets = _consumed_offsets(spark, layout, segment)
-    if offsets is not None:
-        per_interval = per_interval.join(offsets, "interval", "left")
-    else:
-        per_interval = per_interval.withColumn("_consumed", F.lit(None).cast("bigint"))
-    indexed = indexed.join(per_interval, "interval")
-    rank = F.coalesce(F.col("_consumed"), F.lit(0)) + F.col("seq") - F.col("_first")
-    chunk = F.floor(rank / layout.batch_readings).cast("bigint")
-    batch_id = F.concat_ws("-", F.col("interval").cast("string"), chunk.cast("string"), F.lit(segment))
-    batched = indexed.withColumn("batch_id", batch_id).drop("_first", "_consumed")
-    judged = judge(batched, ["batch_id"], ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_partitions(
-            kept(judged).select("message_id", "delivered_at", "tstamp", "latitude", "longitude", "speed",
-                                "trip_id", "batch_id", F.lit(segment).alias("segment")),
-            layout.loaded, ["segment"],
+    before = _loaded_before(spark, layout, epoch)
+    if rows.take(1):
+        indexed = ordered_index(rows, DELIVERY_ORDER, "seq")
+        starts = indexed.groupBy("interval").agg(F.min("seq").alias("_first")).join(before, "interval", "left")
+        rank = F.coalesce("n", F.lit(0)) + F.col("seq") - F.col("_first")
+        chunk = F.floor(rank / layout.batch_readings).cast("string")
+        batch_id = F.concat_ws("-", F.col("interval").cast("string"), chunk, F.lit(segment))
+        batched = indexed.join(starts, "interval").withColumn("batch_id", batch_id)
+        judged = judge(batched, ["batch_id"], ["seq"]).select(
+            "message_id", "delivered_at", "tstamp", "latitude", "longitude", "speed", "trip_id", "violations", "batch_id",
+            F.when(F.size("violations") == 0, "loaded").otherwise("rejected").alias("outcome"),
         )
-        replace_partitions(
-            rejected(judged).select("message_id", "delivered_at", "violations", "speed", "tstamp", "batch_id",
-                                    F.lit(segment).alias("segment")),
-            layout.rejected, ["segment"],
-        )
-        loaded = rows.groupBy("interval").agg(F.count(F.lit(1)).alias("n")).withColumn("segment", F.lit(segment))
-        replace_partitions(loaded, layout.consumed, ["segment"])
-    finally:
-        judged.unpersist()
-
-
-def _latest_pending(spark: SparkSession, layout: IngestLayout, before: int | None = None):
-    """(epoch, rows) of the newest pending snapshot, optionally before an epoch."""
-    pending = _try_read(spark, layout.pending, _PENDING_SCHEMA)
-    if pending is None:
-        return None, None
-    epochs = pending.select("epoch").distinct()
-    if before is not None:
-        epochs = epochs.filter(F.col("epoch") < before)
-    latest = epochs.agg(F.max("epoch")).first()[0]
-    if latest is None:
-        return None, None
-    rows = pending.filter((F.col("epoch") == latest) & ~F.col("_marker")).drop("epoch", "_marker")
-    return latest, rows
-
-
-def _write_pending(spark: SparkSession, layout: IngestLayout, rows: DataFrame | None, epoch: int) -> None:
-    marker = spark.createDataFrame([(epoch,)], "epoch bigint")
-    cols = [F.lit(None).cast(t).alias(c) for c, t in
-            [("message_id", "bigint"), ("delivered_at", "timestamp")] + list(_READING_TYPES.items())]
-    marker = marker.select(*cols, F.lit(None).cast("bigint").alias("interval"),
-                           F.lit(True).alias("_marker"), "epoch")
-    out = marker
-    if rows is not None:
-        out = rows.select(*marker.columns[:-3], "interval", F.lit(False).alias("_marker"),
-                          F.lit(epoch).cast("bigint").alias("epoch")).unionByName(marker)
-    replace_partitions(out, layout.pending, ["epoch"])
+        judged.write.mode("overwrite").partitionBy("outcome").parquet(f"{layout.judged}/segment={segment}")
+    counts = rows.groupBy("interval").agg(F.count(F.lit(1)).alias("n"))
+    if segment.startswith("m"):
+        # A micro-batch keeps the totals, so that the next needs no older counts.
+        counts = counts.union(before).groupBy("interval").agg(F.sum("n").alias("n"))
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{layout.counts}/{segment}")
+    _mark_done(spark, layout, segment)
+
+
+def first_deliveries(spark: SparkSession, batch: DataFrame, layout: IngestLayout, epoch: int) -> DataFrame:
+    """The earliest delivery of each message of a micro-batch that no earlier micro-batch has seen.
+
+    Deliveries equal in ``message_id`` and ``data`` are one message.  Messages
+    are remembered by the UTC day of their first delivery, and only the days
+    that still count are read.
+    """
+    first = batch.groupBy("message_id", "data").agg(
+        F.min_by("publish_time", "delivered_at").alias("publish_time"), F.min("delivered_at").alias("delivered_at")
+    )
+    first = first.select(*batch.columns, F.xxhash64("data").alias("text_hash"))
+    seen = _try_read(spark, layout.seen, _SEEN_SCHEMA)
+    day = flush_interval(F.col("delivered_at"), 86_400)
+    if seen is not None:
+        oldest = batch.agg(F.min(day)).first()[0]
+        known = seen.filter((F.col("epoch") < epoch) & (F.col("day") >= (oldest or 0) - layout.once_in_days - 1)).alias("k")
+        new = first.alias("f")
+        same = (F.col("f.message_id") == F.col("k.message_id")) & (F.col("f.text_hash") == F.col("k.text_hash"))
+        recent = F.col("f.delivered_at") <= F.col("k.first_at") + F.expr(f"interval {layout.once_in_days} days")
+        first = new.join(known, same & recent, "left_anti")
+    noted = first.select("message_id", "text_hash", F.col("delivered_at").alias("first_at"), day.alias("day"))
+    replace_partitions(noted.withColumn("epoch", F.lit(epoch).cast("bigint")), layout.seen, ["day", "epoch"])
+    return first.drop("text_hash")
 
 
 def load_batch(spark: SparkSession, layout: IngestLayout):
     """``foreachBatch`` handler of the load query."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = batch.agg(
-                F.count(F.lit(1)).alias("received"), F.count_if(nonempty(F.col("data"))).alias("nonempty")
-            ).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            replace_partitions(counts, layout.received, ["epoch"])
-            bad = corrupt_payloads(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            replace_partitions(bad, layout.corrupt, ["epoch"])
-
-            fresh = message_readings(batch).withColumn(
-                "interval", flush_interval(F.col("delivered_at"), layout.flush_seconds)
-            )
-            _, waiting = _latest_pending(spark, layout, before=epoch_id)
-            rows = fresh if waiting is None else waiting.unionByName(fresh)
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            newest = rows.agg(F.max("interval")).first()[0]
-            if newest is not None:
-                complete = rows.filter(F.col("interval") < newest)
-                if complete.take(1):
-                    load_readings(spark, complete, layout, f"m{epoch_id}")
-                _write_pending(spark, layout, rows.filter(F.col("interval") == newest), epoch_id)
-            else:
-                _write_pending(spark, layout, None, epoch_id)
-            rows.unpersist()
-        finally:
-            batch.unpersist()
+        interval = flush_interval(F.col("delivered_at"), layout.flush_seconds)
+        counts = batch.agg(
+            F.count(F.lit(1)).alias("received"), F.count_if(nonempty(F.col("data"))).alias("nonempty"),
+            F.max(interval).alias("newest"),
+        ).first()
+        earlier = _try_read(spark, f"{layout.received}/epoch={epoch_id - 1}", _RECEIVED_SCHEMA)
+        reached = [x for x in (counts.newest, earlier and earlier.first().newest) if x is not None]
+        newest = max(reached, default=None)
+        total = spark.range(1, numPartitions=1).select(
+            F.lit(counts.received).cast("bigint").alias("received"), F.lit(counts.nonempty).cast("bigint").alias("nonempty"),
+            F.lit(newest).cast("bigint").alias("newest"),
+        )
+        total.write.mode("overwrite").parquet(f"{layout.received}/epoch={epoch_id}")
+
+        tie = F.lit(None).cast("string")
+        if layout.once_in_days is not None:
+            batch, tie = first_deliveries(spark, batch, layout, epoch_id), F.col("data")
+        corrupt_payloads(batch).write.mode("overwrite").parquet(f"{layout.corrupt}/epoch={epoch_id}")
+        rows = message_readings(batch.withColumn("tie", tie), ("message_id", "delivered_at", "tie"))
+        rows = rows.withColumn("interval", interval)
+        if earlier is not None and not _is_done(spark, layout, f"d{epoch_id - 1}"):
+            rows = rows.unionByName(_waiting(spark, layout, epoch_id - 1))
+        noted = f"{layout.readings}/epoch={epoch_id}"
+        rows.withColumn("waiting", F.col("interval") == F.lit(newest)).write.mode("overwrite").partitionBy("waiting").parquet(noted)
+        _mark_done(spark, layout, f"r{epoch_id}")
+        complete = read_partitioned(spark, noted, _WAITING_SCHEMA + ", waiting boolean").filter("not waiting")
+        load_readings(spark, complete.drop("waiting"), layout, f"m{epoch_id}", epoch_id)
 
     return handle
 
 
+def _waiting(spark: SparkSession, layout: IngestLayout, epoch: int) -> DataFrame:
+    """Readings that a micro-batch has left for the next one."""
+    noted = read_partitioned(spark, f"{layout.readings}/epoch={epoch}", _WAITING_SCHEMA + ", waiting boolean")
+    return noted.filter("waiting").drop("waiting")
+
+
 def start_load(spark: SparkSession, stream: DataFrame, layout: IngestLayout,
                trigger: dict | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(load_batch(spark, layout)).option(
@@ -322,17 +338,11 @@ def start_load(spark: SparkSession, stream: DataFrame, layout: IngestLayout,
 
 
 def drain(spark: SparkSession, layout: IngestLayout) -> None:
-    """Load the readings still pending as a batch of their own; safe to repeat."""
-    epoch, rows = _latest_pending(spark, layout)
-    if epoch is None:
-        return
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if rows.take(1):
-            load_readings(spark, rows, layout, f"d{epoch}")
-        _write_pending(spark, layout, None, epoch)
-    finally:
-        rows.unpersist()
+    """Load the readings still waiting as a batch of their own; safe to repeat, also after the stream was killed."""
+    noted = _done_steps(spark, layout).filter(F.col("step").startswith("r"))
+    epoch = noted.agg(F.max(F.substring("step", 2, 20).cast("bigint"))).first()[0]
+    if epoch is not None and not _is_done(spark, layout, f"d{epoch}"):
+        load_readings(spark, _waiting(spark, layout, epoch), layout, f"d{epoch}", epoch)
 
 
 def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
@@ -355,13 +365,22 @@ def run_ingest(spark: SparkSession, source: str, layout: IngestLayout, trigger:
     return layout
 
 
+def read_judged(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Every reading loaded or rejected so far, with ``outcome`` and the rules it violates."""
+    judged = _try_read(spark, layout.judged, _JUDGED_SCHEMA)
+    if judged is None:
+        return spark.createDataFrame([], _JUDGED_SCHEMA)
+    # A segment whose load was cut short is left out until it is loaded again.
+    return judged.join(_done_steps(spark, layout), F.col("segment") == F.col("step"), "left_semi")
+
+
 def read_loaded(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Rows loaded so far: message_id, delivered_at, tstamp, latitude, longitude, speed, trip_id."""
-    return read_partitioned(spark, layout.loaded, _LOADED_SCHEMA).drop("batch_id", "segment")
+    loaded = read_judged(spark, layout).filter(F.col("outcome") == "loaded")
+    return loaded.drop("violations", "batch_id", "segment", "outcome")
 
 
 def read_received(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Running totals of deliveries received and non-empty ones."""
-    counts = read_partitioned(spark, layout.received, "received bigint, nonempty bigint, epoch bigint")
+    counts = read_partitioned(spark, layout.received, _RECEIVED_SCHEMA)
     return counts.agg(F.sum("received").alias("received"), F.sum("nonempty").alias("nonempty"))
-

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crumbtrail.operators import rules
-from crumbtrail.operators.trips import with_event_time
+from crumbtrail.plans.cleaning import positioned
 from crumbtrail.sinks.files import read_partitioned, replace_partitions
 from crumbtrail.sources.messages import message_readings
 
@@ -27,11 +26,7 @@ def latest_positions(deliveries: DataFrame) -> DataFrame:
     Of readings with the same time, the one delivered first counts, so a
     redelivery changes nothing.
     """
-    flagged = (
-        rules.required_missing() | rules.latitude_outside() | rules.longitude_outside()
-        | rules.satellites_outside() | rules.act_time_late()
-    )
-    timed = with_event_time(message_readings(deliveries)).filter(~flagged & F.col("tstamp").isNotNull())
+    timed = positioned(message_readings(deliveries))
     position = F.struct("trip_id", "tstamp", "latitude", "longitude", "delivered_at")
     rank = F.struct("tstamp", -F.unix_micros("delivered_at"), -F.col("message_id"))
     return timed.groupBy("vehicle_id").agg(F.max_by(position, rank).alias("_latest")).select("vehicle_id", "_latest.*")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from crumbtrail.plans import collect_jobs
 from crumbtrail.sinks.messages import snapshot_files
-from crumbtrail.sources.collection import array_elements, decoded_body, roster_ids, snapshot_readings
+from crumbtrail.functions.readings import one_json_value
+from crumbtrail.sources.collection import array_elements, roster_ids, snapshot_readings, with_text
 from crumbtrail.sources.fetch import HttpFetcher
 from tests import brute
 from tests.test_deliveries import _bag
@@ -179,12 +180,22 @@ def test_elements_are_json_text(spark):
     assert json.dumps(got) == json.dumps(json.loads(text))
 
 
+def test_only_one_whole_json_value_counts(spark):
+    # Made-up texts; the broken ones would pass a parser that stops at the end of the first value.
+    broken = ["", " ", '{"a":1},0] junk', '[{"a":1}],0] junk', '{"a":1}{"b":2}', '{"a":1', "1,2", "[1]]", None, "'a'"]
+    whole = ['{"a":1}', " [1, 2]\n", "null", '"a"', "NaN", "0", "[]", '"x],0]"']
+    rows = spark.createDataFrame([(text,) for text in broken + whole], "text string")
+    got = [row[0] for row in rows.select(one_json_value(F.col("text"))).collect()]
+    assert got == [False] * len(broken) + [True] * len(whole)
+
+
 def test_bodies_in_declared_charsets(spark):
     # Made-up bodies; the last three do not decode.
     rows = [("é€".encode(name), name) for name in ("utf-8", "UTF-16", "windows-1252", "utf-16-le")]
     rows += [(b"ok", None), (b"\xff", "utf-8"), (b"a", "utf-16"), (b"a", "no such charset")]
-    df = spark.createDataFrame([(bytearray(body), name) for body, name in rows], "body binary, charset string")
-    got = [row[0] for row in df.select(decoded_body(F.col("body"), F.col("charset"))).collect()]
+    numbered = [(n, bytearray(body), name) for n, (body, name) in enumerate(rows)]
+    df = spark.createDataFrame(numbered, "n int, body binary, charset string")
+    got = [row.text for row in with_text(df).orderBy("n").collect()]
     assert got == ["é€"] * 4 + ["ok", None, None, None]
 
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 import json
 import time
 from collections import Counter
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from crumbtrail.plans import stream_jobs
 from crumbtrail.sources.archive import read_text_archive
 from crumbtrail.sources.messages import DELIVERY_SCHEMA
+from crumbtrail.streaming import ingest
 from crumbtrail.streaming.ingest import (
     IngestLayout,
     delivery_stream,
     drain,
     read_archive,
+    read_judged,
+    read_loaded,
     run_ingest,
     start_archive,
     start_load,
@@ -73,9 +80,9 @@ def test_archive_lines_come_from_the_text(spark, small_dir, tmp_path):
     assert text == Counter((r["archive_day"], r["line"]) for r in read_archive(spark, layout).collect())
 
 
-def _split(spark, data_dir, folder, parts):
+def _split(spark, data_dir, folder, parts, tables="sf0.001"):
     """Deliveries of a table, in arrival order, in files of their own."""
-    rows = sorted(_deliveries(spark, data_dir, "sf0.001"), key=lambda r: (r[2], r[0]))
+    rows = sorted(_deliveries(spark, data_dir, tables), key=lambda r: (r[2], r[0]))
     size = -(-len(rows) // parts)
     for n in range(parts):
         yield spark.createDataFrame(rows[n * size : (n + 1) * size], DELIVERY_SCHEMA).coalesce(1), f"{folder}/{n}"
@@ -91,13 +98,68 @@ def test_a_stream_stopped_midway_loses_and_repeats_nothing(spark, data_dir, tmp_
     stop_gracefully(query)
     drain(spark, layout)
     run_ingest(spark, source, layout, max_files_per_trigger=1, archive=False)
-    done = spark.read.parquet(layout.loaded).select("message_id", "delivered_at").unionAll(
-        spark.read.parquet(layout.rejected).select("message_id", "delivered_at")
-    )
+    done = read_judged(spark, layout).select("message_id", "delivered_at")
+    expected = brute.delivery_readings(_deliveries(spark, data_dir, "sf0.001"))
+    assert Counter(map(tuple, done.collect())) == Counter((r["message_id"], r["delivered_at"]) for r in expected)
+
+
+@pytest.mark.parametrize("step", ["r1", "m1", "after m1"])
+def test_a_stream_killed_inside_a_micro_batch_loads_each_delivery_once(spark, data_dir, tmp_path, monkeypatch, step):
+    for part, path in _split(spark, data_dir, f"{tmp_path}/topic", 3):
+        part.write.parquet(path)
+    layout, source = IngestLayout(f"{tmp_path}/ingest"), f"{tmp_path}/topic/*/*.parquet"
+    mark = ingest._mark_done
+
+    def killed(session, place, name):
+        if step.startswith("after"):
+            mark(session, place, name)
+        if name == step.removeprefix("after "):
+            raise RuntimeError("killed for the test")
+        if not step.startswith("after"):
+            mark(session, place, name)
+
+    monkeypatch.setattr(ingest, "_mark_done", killed)
+    with pytest.raises(StreamingQueryException):
+        start_load(spark, delivery_stream(spark, source, 1), layout).awaitTermination()
+    monkeypatch.setattr(ingest, "_mark_done", mark)
+    drain(spark, layout)
+    drain(spark, layout)
+    run_ingest(spark, source, layout, max_files_per_trigger=1, archive=False)
+    done = read_judged(spark, layout).select("message_id", "delivered_at")
     expected = brute.delivery_readings(_deliveries(spark, data_dir, "sf0.001"))
     assert Counter(map(tuple, done.collect())) == Counter((r["message_id"], r["delivered_at"]) for r in expected)
 
 
+def _once(rows):
+    """The earliest delivery of each message."""
+    first = {}
+    for message_id, published, delivered, data in sorted(rows, key=lambda r: (r[2], r[0], r[3])):
+        first.setdefault((message_id, data), (message_id, published, delivered, data))
+    return list(first.values())
+
+
+def test_redeliveries_change_nothing(spark, data_dir, tmp_path):
+    rows = _deliveries(spark, data_dir, "odd")
+    readings = brute.delivery_readings(_once(rows))
+    brute.assign_timed_batches(readings)
+    expected = [r for r in brute.judge_by(readings, lambda r: r["batch_no"]) if not r["violations"]]
+    for part, path in _split(spark, data_dir, f"{tmp_path}/topic", 2, "odd"):
+        part.write.parquet(path)
+    layout = IngestLayout(f"{tmp_path}/ingest", once_in_days=7)
+    run_ingest(spark, f"{tmp_path}/topic/*/*.parquet", layout, max_files_per_trigger=1, archive=False)
+    cols = ["message_id", "delivered_at", "tstamp", "latitude", "longitude", "speed", "trip_id"]
+    assert _bag([r.asDict() for r in read_loaded(spark, layout).collect()], cols) == _bag(expected, cols)
+
+
+def test_messages_are_forgotten(spark, tmp_path):
+    # Made-up deliveries of one message, whose second comes 6 days after the first and whose third 8 days after it.
+    layout = IngestLayout(f"{tmp_path}/ingest", once_in_days=7)
+    start = datetime(2026, 3, 1, 12)
+    for epoch, (days, left) in enumerate([(0, 1), (6, 0), (8, 1)]):
+        batch = spark.createDataFrame([(1, start, start + timedelta(days=days), "{}")] * 2, DELIVERY_SCHEMA)
+        assert ingest.first_deliveries(spark, batch, layout, epoch).count() == left
+
+
 def test_positions_outlast_a_restart(spark, data_dir, tmp_path):
     source = f"{tmp_path}/topic/*/*.parquet"
     # The newest deliveries come first, so the later ones must not replace them.
