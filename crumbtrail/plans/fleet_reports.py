@@ -6,7 +6,7 @@ shuffle and a vehicle or street with a large share of them stays small there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crumbtrail.functions.clock import event_timestamp, local_wall_clock, parse_opd_date, seconds_between
@@ -14,6 +14,7 @@ from crumbtrail.operators.rules import RULE_CODES
 from crumbtrail.operators.sequence import timed_batches
 from crumbtrail.plans.archive_jobs import judged_of
 from crumbtrail.plans.cleaning import BREADCRUMB_COLUMNS, kept
+from crumbtrail.plans.map_jobs import map_cell
 from crumbtrail.plans.message_jobs import deliveries_of, indexed_readings
 from crumbtrail.sources.tables import read_table
 
@@ -76,6 +77,56 @@ def vehicle_day_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Twice the gain in log-likelihood from which on a change of share is no chance: one in a thousand without a change.
+SHIFT_SCORE = 10.83
+_SAME_SCORE = 1e-6
+
+
+def _log_likelihood(readings: Column, rejected: Column) -> Column:
+    """Log-likelihood of ``rejected`` out of ``readings`` at their own share."""
+    def part(count: Column) -> Column:
+        return F.when(count > 0, count * F.ln(count / readings)).otherwise(0.0)
+
+    return part(rejected) + part(readings - rejected)
+
+
+def day_shifts(days: DataFrame) -> DataFrame:
+    """The day from which each vehicle's share of rejected readings changed most.
+
+    ``days`` has ``vehicle_id, service_day, readings`` and ``rejected``.  A
+    vehicle's days are split before each day but its first; the split that
+    explains the counts best wins, the earliest of equal ones.  Vehicles with a
+    single day give no row.
+    """
+    vehicle = Window.partitionBy("vehicle_id")
+    before = vehicle.orderBy("service_day").rowsBetween(Window.unboundedPreceding, -1)
+    split = days.select(
+        "vehicle_id", "service_day",
+        F.sum("readings").over(before).alias("n1"), F.sum("rejected").over(before).alias("r1"),
+        F.sum("readings").over(vehicle).alias("n"), F.sum("rejected").over(vehicle).alias("r"),
+    ).filter("n1 is not null")
+    n1, r1, n, r = (F.col(name) for name in ("n1", "r1", "n", "r"))
+    score = 2 * (_log_likelihood(n1, r1) + _log_likelihood(n - n1, r - r1) - _log_likelihood(n, r))
+    scored = split.withColumn("score", score).withColumn("best", F.max("score").over(vehicle))
+    first = F.min(F.struct("service_day", (r1 / n1).alias("before"), ((r - r1) / (n - n1)).alias("after"))).alias("s")
+    return scored.filter(F.col("score") >= F.col("best") - _SAME_SCORE).groupBy("vehicle_id").agg(
+        first, (F.max("best") >= SHIFT_SCORE).alias("shifted")
+    ).select(
+        "vehicle_id", F.col("s.service_day").alias("shift_day"), F.col("s.before").alias("share_before"),
+        F.col("s.after").alias("share_after"), "shifted",
+    )
+
+
+def quality_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date the fault or repair of each vehicle by the change in its share of rejected readings."""
+    days = (
+        judged_of(spark, tables_dir)
+        .groupBy("vehicle_id", F.to_date("opd").alias("service_day"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.count_if(F.size("violations") > 0).alias("rejected"))
+    )
+    return day_shifts(days.dropna(subset=["vehicle_id", "service_day"]))
+
+
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of earlier service days in each delivery batch, and how late they came.
 
@@ -112,9 +163,6 @@ def speed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     def finite(name: str):
         return ~F.isnan(name) & (F.abs(name) < float("inf"))
 
-    def cell(name: str):
-        return F.floor(F.round(F.col(name) * 1e6) / 1000).cast("int")
-
     moves = (
         read_table(spark, tables_dir, "breadcrumb")
         .select(*BREADCRUMB_COLUMNS)
@@ -122,7 +170,7 @@ def speed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     return moves.groupBy(
-        cell("latitude").alias("lat_cell"), cell("longitude").alias("lon_cell"), F.hour("tstamp").alias("hour")
+        map_cell(F.col("latitude")).alias("lat_cell"), map_cell(F.col("longitude")).alias("lon_cell"), F.hour("tstamp").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("trip_id").alias("trips"),
