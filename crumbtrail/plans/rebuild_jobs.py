@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +38,13 @@ def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def first_copies(readings: DataFrame) -> DataFrame:
-    """Readings with their ``opd``, keeping the first to arrive of those with equal values.
+def first_copies(readings: DataFrame, arrival: Sequence[str] = KEY) -> DataFrame:
+    """Readings with their ``opd``, keeping the first in order of ``arrival`` of those with equal values.
 
     The day counts as parsed, so the case of its month does not matter.
     """
     values = ["opd", *[name for name in READING_COLUMNS if name != "opd_date"]]
-    first = F.min(F.struct(*KEY, "opd_date")).alias("_first")
+    first = F.min(F.struct(*arrival, "opd_date")).alias("_first")
     unique = readings.withColumn("opd", parse_opd_date(F.col("opd_date"))).groupBy(*values).agg(first)
     return unique.select("_first.*", *values)
 

@@ -1,12 +1,10 @@
-"""Publishing readings as messages, and saving fetched responses as snapshot files."""
+"""Publishing readings as messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbtrail.functions.clock import local_day_label, local_time_label
-
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "text", options: dict | None = None) -> None:
     """Publish each row's ``value`` as one message, with no key or attributes.
@@ -27,55 +25,3 @@ def publish_messages(messages: DataFrame, target: str, fmt: str = "text", option
 def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of a message folder, one per line, as ``value``."""
     return spark.read.text(folder)
-
-
-def snapshot_rows(outcomes: DataFrame) -> DataFrame:
-    """Snapshot file rows of responses that are ok or empty.
-
-    ``fetch_day`` and the time in ``file_name`` are the Los Angeles calendar
-    date and wall-clock second of ``requested_at``.
-    """
-    saved = outcomes.filter(F.col("outcome").isin("ok", "empty"))
-    name = F.concat(
-        F.lit("vehicle_"), F.col("vehicle_id"), F.lit("_"), local_time_label(F.col("requested_at")), F.lit(".json")
-    )
-    return saved.select(
-        local_day_label(F.col("requested_at")).alias("fetch_day"),
-        name.alias("file_name"),
-        "response_id",
-        F.col("text").alias("content"),
-    )
-
-
-def write_snapshots(rows: DataFrame, root: str) -> None:
-    """Write one snapshot per response under ``fetch_day=<day>/file_name=<name>/response_id=<id>``.
-
-    The response id level keeps two responses that share a vehicle and a
-    second apart.  Re-writing the same responses replaces their files.
-    """
-    (
-        rows.select("content", "fetch_day", "file_name", "response_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fetch_day", "file_name", "response_id")
-        .text(root)
-    )
-
-
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Saved snapshots back as ``(fetch_day, file_name, response_id, content)``."""
-    df = (
-        spark.read.schema("content string, fetch_day string, file_name string, response_id bigint")
-        .option("wholetext", "true")
-        .text(root)
-    )
-    return df.select("fetch_day", "file_name", "response_id", "content")
-
-
-def snapshot_files(snapshots: DataFrame) -> DataFrame:
-    """Saved snapshots as ``(path, content)``, named as :func:`crumbtrail.sources.collection.snapshot_readings` expects.
-
-    Two responses of one vehicle in the same second differ in the folder above the day's.
-    """
-    path = F.concat_ws("/", "response_id", F.concat(F.lit("breadcrumb_data_"), "fetch_day"), "file_name")
-    return snapshots.select(path.alias("path"), "content")

@@ -9,15 +9,18 @@ import json
 import re
 import urllib.request
 from collections import Counter
+from datetime import datetime
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from crumbtrail.plans import collect_jobs
-from crumbtrail.sinks.messages import snapshot_files
 from crumbtrail.functions.readings import one_json_value
-from crumbtrail.sources.collection import array_elements, roster_ids, snapshot_readings, with_text
+from crumbtrail.plans import collect_jobs
+from crumbtrail.sinks import snapshots
+from crumbtrail.sources import collection
+from crumbtrail.sources.collection import array_elements, roster_ids, with_text
 from crumbtrail.sources.fetch import HttpFetcher
 from tests import brute
 from tests.test_deliveries import _bag
@@ -213,7 +216,34 @@ def test_fetcher_records_failures(tmp_path, monkeypatch):
     assert (status, body) == (None, None) and error
 
 
-def test_saved_snapshots_can_be_scanned(spark, small_dir):
-    saved = snapshot_files(collect_jobs.snapshot_sink(spark, small_dir))
-    got = Counter(row[0] for row in snapshot_readings(saved).select("reading").collect())
-    assert got == Counter(row[0] for row in collect_jobs.explode_readings(spark, small_dir).select("reading").collect())
+def test_snapshots_lie_under_their_own_names(spark, odd_dir, tmp_path):
+    rows = snapshots.snapshot_rows(collection.fetch_outcomes(spark.read.parquet(f"{odd_dir}/fetch_responses.parquet")))
+    # Two responses of one vehicle in one second share a name.
+    rows = snapshots.snapshot_rows(
+        spark.createDataFrame(
+            [(10**9 + n, "7", datetime(2026, 3, 1, 12, 0, 0, n), "ok", f'[{{"é":{n}}}]') for n in (1, 2)],
+            "response_id long, vehicle_id string, requested_at timestamp, outcome string, text string",
+        )
+    ).unionByName(rows)
+    for _ in range(2):
+        snapshots.write_snapshots(rows, str(tmp_path))
+    expected = Counter((r.fetch_day, r.file_name, r.response_id, r.requested_at, r.content) for r in rows.collect())
+    assert Counter(map(tuple, snapshots.read_snapshots(spark, str(tmp_path)).collect())) == expected
+    files = {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*.json")}
+    assert len(files) == len(expected)
+    assert {"breadcrumb_data_20260301/vehicle_7_20260301_040000.json", "again_1/breadcrumb_data_20260301/vehicle_7_20260301_040000.json"} < files
+    assert not list(tmp_path.glob("_job-*"))
+    scanned = collection.snapshot_readings(collection.read_snapshot_folder(spark, str(tmp_path))).count()
+    assert scanned == sum(len(json.loads(r[4]) or []) for r in expected)
+
+
+def test_only_finished_tasks_leave_files(tmp_path):
+    writer = snapshots.NamedFilesWriter(str(tmp_path))
+    lost, done = (writer.write(iter([Row(path=f"a/{name}.json", content="[]")])) for name in ("lost", "done"))
+    assert lost.folder != done.folder and not (tmp_path / "a").exists()
+    writer.commit([done, None])
+    assert [p.name for p in tmp_path.rglob("*")] == ["a", "done.json"]
+    writer = snapshots.NamedFilesWriter(str(tmp_path))
+    writer.abort([writer.write(iter([Row(path="a/more.json", content="[]")]))])
+    assert [p.name for p in tmp_path.rglob("*")] == ["a", "done.json"]
+
