@@ -65,11 +65,22 @@ SENTENCES = {
     "published by the Free Software Foundation",
     "gpl-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
     "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
     "lgpl-3": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "agpl-3": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "unlicense": "This is free and unencumbered software released into the public domain",
+    "apache-text": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
+    "Sections 1 through 9 of this document",
+    "mpl-text": "Mozilla Public License Version 2.0",
+    "gpl-2-text": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl-2.1-text": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "gpl-3-text": '"This License" refers to version 3 of the GNU General Public License',
+    "lgpl-3-text": 'As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and '
+    'the "GNU GPL" refers to version 3 of the GNU General Public License',
+    "agpl-3-text": '"This License" refers to version 3 of the GNU Affero General Public License',
 }
 #: Sentence sequences and their licences; the first that matches takes its sentences.
 RULES = [
@@ -84,9 +95,17 @@ RULES = [
     (["gpl-2"], "GPL-2.0-or-later"),
     (["gpl-2-only"], "GPL-2.0-only"),
     (["gpl-3"], "GPL-3.0-or-later"),
+    (["lgpl-2.1"], "LGPL-2.1-or-later"),
     (["lgpl-3"], "LGPL-3.0-or-later"),
     (["agpl-3"], "AGPL-3.0-or-later"),
     (["unlicense"], "Unlicense"),
+    (["apache-text"], "Apache-2.0"),
+    (["mpl-text"], "MPL-2.0"),
+    (["gpl-2-text"], "GPL-2.0"),
+    (["lgpl-2.1-text"], "LGPL-2.1"),
+    (["gpl-3-text"], "GPL-3.0"),
+    (["lgpl-3-text"], "LGPL-3.0"),
+    (["agpl-3-text"], "AGPL-3.0"),
 ]
 #: White space after a sentence.  "v. 2.0" names a version, and notices of the GNU
 #: licences go on after "Free Software Foundation;".
@@ -95,6 +114,15 @@ _SENTENCE_END = r"(?<=[.:;!?])(?<!\bFoundation;)(?!(?<=\b[vV]\.)\s[^\p{L}\p{N}]*
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 #: Comment marks that are words; others vanish when sentences are normalised.
 _WORD_MARKS = r"(?im)^[^\p{L}\p{N}\n]*(?:dnl|rem|c)(?![\p{L}\p{N}])"
+#: The clause of a BSD licence that names its holder, in whose place any name can stand.
+_GAP = r"[^\p{L}\p{N}]+"
+_HOLDER = _GAP.join(["(?is)\\bneither", "the", "names?", "of", ".{1,300}?", "nor", "the", "names?", "of", "(?:its|their)", "contributors"])
+_ANY_HOLDER = "Neither the name of the copyright holder nor the names of its contributors"
+#: The expression of a licence tag, its terms, and what a term adds to a licence's name.
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]+)"
+_TERM_END = r"(?i)[ \t()]+(?:OR|AND)[ \t(]+"
+_TERM = r"^[( \t]*([\w.]+(?:-[\w.]+)*\+?(?:[ \t]+WITH[ \t]+[\w.]+(?:-[\w.]+)*)?)"
+_ADDITION = r"(?:-only|-or-later|\+)?(?:[ \t]+WITH[ \t].*)?$"
 #: Every known sentence has one of these, each in a single word, as words may have any white space between them.
 TRIGGERS = ["licen", "permission", "distribut", "warrant", "released", "unencumbered"]
 
@@ -142,13 +170,22 @@ def apply_rules(names: Column) -> Column:
     )
 
 
+def tagged(text: Column) -> Column:
+    """Known licences in the licence tags of a text; those joined by OR or AND are listed one by one."""
+    licences = {re.sub("-(only|or-later)$", "", name) for name in [*NAMES, *(licence for _, licence in RULES)]}
+    terms = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)), lambda tag: F.split(tag, _TERM_END)))
+    named = F.transform(terms, lambda term: F.regexp_extract(term, _TERM, 1))
+    return F.filter(named, lambda name: F.regexp_replace(name, _ADDITION, "").isin(sorted(licences)))
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, licences and unmatched.
 
     ``licences`` lists the licences found, sorted; ``unmatched`` the known
     sentences that complete no rule.  Texts are read twice: by sentences, which
     may run over lines, and line by line, for statements on a line of their
-    own.  Comment marks at line starts do not matter.  Null and empty texts have
+    own.  Comment marks at line starts do not matter.  Licence tags may hold
+    expressions, whose licences keep ``-only``, ``-or-later`` and exceptions.  Null and empty texts have
     neither.  Other columns are ignored.
     """
     known = F.create_map(*[F.lit(x) for pair in known_sentences().items() for x in pair])
@@ -156,11 +193,12 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     likely = F.lit(False)
     for trigger in TRIGGERS:
         likely = likely | F.contains(lowered, F.lit(trigger))
-    plain = F.regexp_replace("text", _WORD_MARKS, "")
+    plain = F.regexp_replace(F.regexp_replace("text", _WORD_MARKS, ""), _HOLDER, _ANY_HOLDER)
     by_sentence = F.split(plain, f"{_SENTENCE_END}|{_PARAGRAPH_END}")
     by_line = F.split(plain, r"\n")
     views = [apply_rules(recognised(view, known)) for view in (by_sentence, by_line)]
-    read_both = F.when(likely, F.array(*views))
+    tags = F.struct(F.lit("").alias("rest"), tagged(F.col("text")).alias("licences"))
+    read_both = F.when(likely, F.array(*views, tags))
     licences = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda one: one["licences"]))))
     rest = F.array_distinct(
         F.filter(F.split(F.array_join(F.transform("found", lambda one: one["rest"]), ""), ","), lambda name: name != "")

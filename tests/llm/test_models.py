@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +56,36 @@ def test_licences(spark):
     assert found[2][1] == ["bsd-source"]
 
 
+def test_licence_tags(spark):
+    tags = {
+        "GPL-2.0-or-later": ["GPL-2.0-or-later"], "GPL-2.0-only */": ["GPL-2.0-only"], "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "(MIT AND (ISC or GPL-3.0+))-->": ["GPL-3.0+", "ISC", "MIT"], "Unheard-Of-1.0": [], "MIT": ["MIT"],
+        "GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0-only WITH Classpath-exception-2.0"],
+    }
+    texts = [(n, f"/* SPDX-License-Identifier: {tag}\n * more words") for n, tag in enumerate(tags)]
+    found = licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.licences for row in found} == dict(enumerate(tags.values()))
+
+
+def test_texts_made_of_notices(spark):
+    """Made-up texts: notices of known licences in any order, wrapped anywhere, with a holder's name and other words."""
+    draw = random.Random(4)
+    names = "Neither the name of {} nor the names of its contributors" + licences.SENTENCES["bsd-names"].split("contributors")[1]
+    holders = ["Example Inc.", "the University of Somewhere, its Regents", "Jane Doe", "the copyright holder", "<organization>"]
+    texts, expected = [], []
+    for _ in range(60):
+        chosen = draw.sample(licences.RULES, draw.randint(0, 3))
+        parts = ["Nothing of interest here."]
+        for ids, _licence in chosen:
+            sentences = [names.format(draw.choice(holders)) if i == "bsd-names" else licences.SENTENCES[i] for i in ids]
+            parts.append(". ".join(sentences) + ".")
+        wrapped = [textwrap.fill(part, draw.randint(40, 90), break_on_hyphens=False) for part in parts]
+        texts.append("\n\n".join(wrapped).replace("\n", draw.choice(["\n", "\n# ", "\r\n", "\n * "])))
+        expected.append(sorted({licence for _, licence in chosen}))
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [row.licences for row in sorted(found)] == expected
+
+
 #: Notices as their publishers word and wrap them, with a made-up holder.
 BSD_2 = """Copyright (c) 2019 Jane Doe
 
@@ -147,8 +180,47 @@ published by the Free Software Foundation.""",
         "GPL-2.0-only",
     ),
     (GNU.format(":", "", ",", 3), "GPL-3.0-or-later"),
+    (GNU.format(";", "Lesser ", ";", "2.1"), "LGPL-2.1-or-later"),
     (GNU.format(":", "Lesser ", ",", 3), "LGPL-3.0-or-later"),
     (GNU.format(":", "Affero ", ",", 3), "AGPL-3.0-or-later"),
+    (
+        """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.""",
+        "GPL-2.0",
+    ),
+    (
+        """                  GNU LESSER GENERAL PUBLIC LICENSE
+                       Version 2.1, February 1999
+
+ Copyright (C) 1991, 1999 Free Software Foundation, Inc.""",
+        "LGPL-2.1",
+    ),
+    (
+        """  0. Definitions.
+
+  "This License" refers to version 3 of the GNU General Public License.
+
+  "Copyright" also means copyright-like laws.""",
+        "GPL-3.0",
+    ),
+    (
+        """  As used herein, "this License" refers to version 3 of the GNU Lesser
+General Public License, and the "GNU GPL" refers to version 3 of the GNU
+General Public License.""",
+        "LGPL-3.0",
+    ),
+    ('  "This License" refers to version 3 of the GNU Affero General Public License.', "AGPL-3.0"),
+    (
+        """                                 Apache License
+                           Version 2.0, January 2004
+
+      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document.""",
+        "Apache-2.0",
+    ),
+    ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", "MPL-2.0"),
     (
         """This is free and unencumbered software released into the public domain.
 
