@@ -9,7 +9,7 @@ entirely; only jobs that need them pay for those shuffles.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ from crumbtrail.operators import rules as V
 from crumbtrail.operators.trips import derive_kinematics
 from crumbtrail.plans import reports
 from crumbtrail.plans.cleaning import BREADCRUMB_COLUMNS, judge, kept, rejected
-from crumbtrail.session import fresh_folder
-from crumbtrail.sinks.files import append_rows, read_groups, read_partitioned, replace_groups, replace_partitions
+from crumbtrail.session import fresh_folder, saved
+from crumbtrail.sinks.files import append_rows, read_partitioned, replace_groups, replace_partitions
 from crumbtrail.sources.archive import (
     ARCHIVE_BATCH,
     ARCHIVE_ORDER,
@@ -256,25 +256,32 @@ def load_archive_days(lines: DataFrame, target: str, rejects: str, corrupt: str,
     Survivors go to ``target``, rejected readings (with their violations) to
     ``rejects`` and corrupt lines to ``corrupt``, all partitioned by
     ``archive_day``.  Every selected day is replaced in all three, also where
-    it has no rows now, so a rerun leaves the tables as one run would; read
-    them with :func:`crumbtrail.sinks.files.read_groups`.  Returns the per-day
-    counts (lines, corrupt, readings, rejected, loaded).
+    it has no rows now, so a rerun leaves the tables as one run would.  Returns
+    the per-day counts (lines, corrupt, readings, rejected, loaded).
     """
+    spark = lines.sparkSession
     lines = select_days(lines, days, first, last)
     judged = judge(archive_readings(lines, keep_line=True), ARCHIVE_BATCH, ARCHIVE_ORDER)
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = saved(judged.select(*KEY, "line", "violations", *BREADCRUMB_COLUMNS), "judged_days")
     named = lines.select("archive_day").distinct()
     if days is not None:
-        named = named.union(lines.sparkSession.createDataFrame([(day,) for day in days], "archive_day string")).distinct()
+        named = named.union(spark.createDataFrame([(day,) for day in days], "archive_day string"))
+    elif first is not None or last is not None:
+        named = named.union(select_days(_loaded_days(spark, target), first=first, last=last))
+    # Fixed before the first write, which changes the days that the target holds.
+    named = saved(named.distinct(), "days")
+    replace_groups(kept(judged).select(*BREADCRUMB_COLUMNS, "archive_day"), named, target)
+    replace_groups(rejected(judged).select(*KEY, "line", "violations"), named, rejects)
+    replace_groups(corrupt_lines(lines), named, corrupt)
+    return saved(reports.load_summary(lines, judged), "load_summary")
+
+
+def _loaded_days(spark: SparkSession, target: str) -> DataFrame:
+    """The days that a fact table holds; none if it does not exist yet."""
     try:
-        replace_groups(kept(judged).select(*BREADCRUMB_COLUMNS, "archive_day"), named, target)
-        replace_groups(rejected(judged).select(*KEY, "line", "violations"), named, rejects)
-        replace_groups(corrupt_lines(lines), named, corrupt)
-        summary = reports.load_summary(lines, judged)
-        # One row per day.
-        return lines.sparkSession.createDataFrame(summary.collect(), summary.schema)
-    finally:
-        judged.unpersist()
+        return read_partitioned(spark, target, LOADED_SCHEMA).select("archive_day").distinct()
+    except AnalysisException:
+        return spark.createDataFrame([], "archive_day string")
 
 
 def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +289,7 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "backfill_load")
     target = f"{root}/breadcrumb"
     load_archive_days(lines_of(spark, tables_dir), target, f"{root}/rejected", f"{root}/corrupt")
-    return read_groups(spark, target, LOADED_SCHEMA, "archive_day").select(
+    return read_partitioned(spark, target, LOADED_SCHEMA).select(
         "archive_day", *BREADCRUMB_COLUMNS
     )
 

@@ -11,7 +11,7 @@ from crumbtrail.functions.clock import from_wall_micros, wall_micros
 from crumbtrail.operators.components import label_groups
 from crumbtrail.plans.archive_jobs import judged_of
 from crumbtrail.plans.cleaning import kept
-from crumbtrail.session import fresh_folder
+from crumbtrail.session import saved
 from crumbtrail.sources.tables import read_table
 
 #: A reading stands below this speed, in metres per second.
@@ -43,13 +43,11 @@ def standing_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
     smallest latitude, then longitude.  Negative and missing speeds do not count.
     """
     lat_cell, lon_cell = map_cell(F.col("latitude")), map_cell(F.col("longitude"))
-    path = fresh_folder(spark, "moves")
-    moves = kept(judged_of(spark, tables_dir)).filter("speed >= 0")
-    moves.select(
+    moves = kept(judged_of(spark, tables_dir)).filter("speed >= 0").select(
         _cell_id(lat_cell, lon_cell).alias("id"), lat_cell.alias("lat_cell"), lon_cell.alias("lon_cell"),
         "vehicle_id", "trip_id", "latitude", "longitude", (F.col("speed") < STANDING_SPEED).alias("stands"),
-    ).write.parquet(path)
-    moves = spark.read.parquet(path)
+    )
+    moves = saved(moves, "moves")
     standing = F.count_if("stands")
     cells = moves.groupBy("id", "lat_cell", "lon_cell").agg(
         standing.alias("standing"), (standing / F.count(F.lit(1))).alias("share")

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crumbtrail.functions.clock import local_day_label
 from crumbtrail.operators.sequence import ordered_index, size_batches, timed_batches
-from crumbtrail.plans.cleaning import judge, kept
+from crumbtrail.plans.cleaning import judge
 from crumbtrail.session import fresh_folder
-from crumbtrail.sinks.files import read_partitioned, replace_partitions
+from crumbtrail.sinks.files import read_partitioned
 from crumbtrail.sources.messages import (
     arrival_labels,
     corrupt_payloads,
@@ -99,22 +100,20 @@ def judge_delivery_batches(deliveries: DataFrame) -> DataFrame:
 
 
 def stream_batch_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge each delivery batch alone; load its clean rows and keep its rejects by batch."""
+    """Judge each delivery batch alone and write its clean and its rejected rows.
+
+    Batches are small, so they share the folder of their arrival day, each in few files.
+    """
     root = fresh_folder(spark, "stream_batch_clean")
     judged = judge_delivery_batches(deliveries_of(spark, tables_dir)).select(
-        "message_id", "delivered_at", "batch_no", "violations", "speed", "tstamp",
-        "latitude", "longitude", "trip_id",
-    )
-    replace_partitions(kept(judged), f"{root}/loaded", ["batch_no"])
-    replace_partitions(judged.filter(F.size("violations") > 0), f"{root}/rejected", ["batch_no"])
-    schema = (
-        "message_id bigint, delivered_at timestamp, violations array<string>, speed double, "
-        "tstamp timestamp_ntz, latitude double, longitude double, trip_id bigint, batch_no bigint"
+        "message_id", "delivered_at", "batch_no", "violations", "speed", "tstamp", "latitude", "longitude", "trip_id",
+        F.when(F.size("violations") == 0, "loaded").otherwise("rejected").alias("outcome"),
+        local_day_label(F.col("delivered_at")).alias("archive_day"),
     )
-    out = read_partitioned(spark, f"{root}/loaded", schema).unionByName(
-        read_partitioned(spark, f"{root}/rejected", schema)
+    judged.sortWithinPartitions("outcome", "archive_day", "batch_no").write.partitionBy("outcome", "archive_day").parquet(root)
+    return read_partitioned(spark, root, judged.schema).select(
+        "message_id", "delivered_at", "batch_no", "violations", "speed", "tstamp"
     )
-    return out.select("message_id", "delivered_at", "batch_no", "violations", "speed", "tstamp")
 
 
 def stream_backfill_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

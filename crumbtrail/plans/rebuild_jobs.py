@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from crumbtrail.functions.readings import READING_COLUMNS
 from crumbtrail.plans.archive_jobs import KEY, LOADED_SCHEMA, load_archive_days, readings_of
 from crumbtrail.plans.cleaning import BREADCRUMB_COLUMNS, judge, kept, rejected
 from crumbtrail.plans.stream_jobs import stream_source
-from crumbtrail.session import fresh_folder
-from crumbtrail.sinks.files import read_groups, replace_groups
+from crumbtrail.session import fresh_folder, saved
+from crumbtrail.sinks.files import read_partitioned, replace_groups
 from crumbtrail.sources.archive import read_text_archive
 from crumbtrail.streaming.ingest import IngestLayout, delivery_stream, start_archive
 
@@ -33,7 +32,7 @@ def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_archive_days(
         read_text_archive(spark, layout.archive), f"{root}/breadcrumb", f"{root}/rejected", f"{root}/corrupt"
     )
-    return read_groups(spark, f"{root}/breadcrumb", LOADED_SCHEMA, "archive_day").select(
+    return read_partitioned(spark, f"{root}/breadcrumb", LOADED_SCHEMA).select(
         "archive_day", *BREADCRUMB_COLUMNS
     )
 
@@ -59,17 +58,16 @@ def rebuild_service_days(readings: DataFrame, target: str, rejects: str, undated
     without = readings.filter(parse_opd_date(F.col("opd_date")).isNull())
     replace_groups(without, readings.select("archive_day").distinct(), undated)
     dated = first_copies(readings).filter("opd is not null").withColumn("service_day", F.to_date("opd"))
-    judged = judge(dated.drop("opd"), ["service_day"], KEY).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = judged.select("service_day").distinct()
-        replace_groups(kept(judged).select(*_REBUILT_COLUMNS, "service_day"), days, target)
-        replace_groups(rejected(judged).select(*_REBUILT_COLUMNS, "violations", "service_day"), days, rejects)
-    finally:
-        judged.unpersist()
+    judged = saved(
+        judge(dated.drop("opd"), ["service_day"], KEY).select(*_REBUILT_COLUMNS, "violations", "service_day"), "judged_days"
+    )
+    days = judged.select("service_day").distinct()
+    replace_groups(kept(judged).drop("violations"), days, target)
+    replace_groups(rejected(judged), days, rejects)
 
 
 def service_day_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every service day of the archive; return the rebuilt table."""
     root = fresh_folder(spark, "service_day_rebuild")
     rebuild_service_days(readings_of(spark, tables_dir), f"{root}/days", f"{root}/rejected", f"{root}/undated")
-    return read_groups(spark, f"{root}/days", _REBUILT_SCHEMA, "service_day").select("service_day", *_REBUILT_COLUMNS)
+    return read_partitioned(spark, f"{root}/days", _REBUILT_SCHEMA).select("service_day", *_REBUILT_COLUMNS)

@@ -39,15 +39,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -
 def replace_groups(df: DataFrame, groups: DataFrame, path: str) -> None:
     """Replace every partition that ``groups`` names, also those without rows in ``df``.
 
-    ``groups`` has the partition column, the last one of ``df`` or any other.
-    An overwrite leaves a partition alone when it gets no rows, so each group
-    gets one row of nulls, which :func:`read_groups` leaves out.
+    ``groups`` has the partition column alone.  An overwrite of partitions
+    leaves those alone that get no rows, so these, which are few, are
+    overwritten one by one with files that hold none.
     """
-    rows = df.unionByName(groups, allowMissingColumns=True)
-    replace_partitions(rows, path, groups.columns)
-
-
-def read_groups(spark: SparkSession, path: str, schema: StructType | str, group: str) -> DataFrame:
-    """Rows of a table written by :func:`replace_groups`."""
-    rows = read_partitioned(spark, path, schema)
-    return rows.na.drop("all", subset=[name for name in rows.columns if name != group])
+    (column,) = groups.columns
+    replace_partitions(df, path, [column])
+    for (value,) in groups.distinct().join(df.select(column).distinct(), column, "left_anti").collect():
+        if value is not None:
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")

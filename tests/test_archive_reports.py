@@ -6,6 +6,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from crumbtrail.plans import archive_jobs as A
 from crumbtrail.operators.rules import RULE_CODES
@@ -155,3 +156,16 @@ def test_day_range_reaches_the_scan_and_loads_only_those_days(spark, data_dir, m
     loaded_days = {r[0] for r in read_partitioned(spark, f"{root}/fact", A.LOADED_SCHEMA)
                    .select("archive_day").distinct().collect()}
     assert loaded_days == {days[1]}
+
+
+def test_a_day_without_lines_is_emptied_and_no_other(spark, odd_dir, tmp_path):
+    lines = A.lines_of(spark, odd_dir)
+    tables = [f"{tmp_path}/{name}" for name in ("fact", "rejected", "corrupt")]
+    A.load_archive_days(lines, *tables)
+    before = {row.archive_day: row["count"] for row in spark.read.parquet(tables[0]).groupBy("archive_day").count().collect()}
+    first, *others = sorted(before)
+    A.load_archive_days(lines.filter(F.col("archive_day") != str(first)), *tables, first=str(first), last=str(first))
+    stored = spark.read.parquet(tables[0])
+    assert {r.archive_day: r["count"] for r in stored.groupBy("archive_day").count().collect()} == {d: before[d] for d in others}
+    # Any reader sees readings alone.
+    assert stored.filter("latitude is null").count() == 0

@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from crumbtrail.operators.sequence import size_batches, timed_batches
 from crumbtrail.plans import message_jobs
 from tests import brute
 
@@ -50,7 +51,15 @@ def test_size_batches(spark, odd_dir):
     expected = Counter((r["message_id"], r["delivered_at"], r["seq"] // 10_000 + 1) for r in readings)
     got = Counter(tuple(r) for r in message_jobs.stream_size_batches(spark, odd_dir).collect())
     assert got == expected
-    assert max(b for _, _, b in got) >= 1
+    indexed = message_jobs.indexed_readings(message_jobs.deliveries_of(spark, odd_dir))
+    cut = Counter(row.batch_no for row in size_batches(indexed, size=100).select("batch_no").collect())
+    assert [cut.pop(n) for n in range(1, len(cut))] == [100] * (len(readings) // 100) and set(cut.values()) == {len(readings) % 100}
+    batches = timed_batches(indexed, "delivered_at", size=20).groupBy("interval", "batch_no").count().collect()
+    sizes = Counter(brute._micros(r["delivered_at"]) // brute.FLUSH_MICROS for r in readings)
+    assert max(sizes.values()) > 20
+    for interval, size in sizes.items():
+        found = sorted((row.batch_no, row["count"]) for row in batches if row.interval == interval)
+        assert [n for _, n in found] == [20] * (size // 20) + [size % 20] * (size % 20 > 0)
 
 
 @pytest.mark.parametrize("folder", ["odd"])
