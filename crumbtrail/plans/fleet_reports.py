@@ -152,6 +152,15 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def street_moves(fact: DataFrame) -> DataFrame:
+    """Rows of the fact table with a place and a finite speed from 0 up, each once however often it was loaded."""
+    def finite(name: str):
+        return ~F.isnan(name) & (F.abs(name) < float("inf"))
+
+    rows = fact.select(*BREADCRUMB_COLUMNS)
+    return rows.filter((F.col("speed") >= 0) & finite("speed") & finite("latitude") & finite("longitude")).distinct()
+
+
 def speed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical speed per map cell of a thousandth of a degree and hour of day.
 
@@ -160,15 +169,7 @@ def speed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     per distinct speed of a cell, of which there are few: speeds are metres
     over seconds below the speed limit.
     """
-    def finite(name: str):
-        return ~F.isnan(name) & (F.abs(name) < float("inf"))
-
-    moves = (
-        read_table(spark, tables_dir, "breadcrumb")
-        .select(*BREADCRUMB_COLUMNS)
-        .filter((F.col("speed") >= 0) & finite("speed") & finite("latitude") & finite("longitude"))
-        .distinct()
-    )
+    moves = street_moves(read_table(spark, tables_dir, "breadcrumb"))
     return moves.groupBy(
         map_cell(F.col("latitude")).alias("lat_cell"), map_cell(F.col("longitude")).alias("lon_cell"), F.hour("tstamp").alias("hour")
     ).agg(

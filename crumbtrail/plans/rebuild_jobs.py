@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crumbtrail.functions.clock import parse_opd_date
 from crumbtrail.functions.readings import READING_COLUMNS
-from crumbtrail.plans.archive_jobs import KEY, LOADED_SCHEMA, load_archive_days, readings_of
+from crumbtrail.operators.differences import differing_parts
+from crumbtrail.plans.archive_jobs import KEY, LOADED_SCHEMA, judged_of, load_archive_days, readings_of
 from crumbtrail.plans.cleaning import BREADCRUMB_COLUMNS, judge, kept, rejected
 from crumbtrail.plans.stream_jobs import stream_source
 from crumbtrail.session import fresh_folder, saved
@@ -71,3 +72,20 @@ def service_day_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "service_day_rebuild")
     rebuild_service_days(readings_of(spark, tables_dir), f"{root}/days", f"{root}/rejected", f"{root}/undated")
     return read_partitioned(spark, f"{root}/days", _REBUILT_SCHEMA).select("service_day", *_REBUILT_COLUMNS)
+
+
+def replay_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and hours whose rows change when archive days are loaded again as whole service days.
+
+    The load by archive day and the rebuild by service day read the same
+    archive.  They differ where late readings join their trips and where a
+    repeated reading no longer removes its first copy.
+    """
+    def parts(rows: DataFrame) -> DataFrame:
+        return rows.select(F.to_date("tstamp").alias("day"), F.hour("tstamp").alias("hour"), "vehicle_id", *BREADCRUMB_COLUMNS)
+
+    daily = saved(parts(kept(judged_of(spark, tables_dir))), "daily_load")
+    rebuilt = parts(service_day_rebuild(spark, tables_dir))
+    return differing_parts(daily, rebuilt, ["day", "hour", "vehicle_id"], BREADCRUMB_COLUMNS).select(
+        "day", "hour", "vehicle_id", F.col("first_rows").alias("daily_rows"), F.col("second_rows").alias("rebuilt_rows")
+    )
