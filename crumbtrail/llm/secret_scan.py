@@ -56,10 +56,15 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding, ratio: float = CHARAC
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known = sorted((start, end) for _, start, end in found)
+    at = reach = 0
     for m in _KEY_LIKE.finditer(text):
         start, end = m.span()
-        if any(a < end and start < b for _, a, b in known) or _DIGEST.fullmatch(m[0]) or _IDENTIFIER.fullmatch(m[0]):
+        # Both lists are in order, so each known span is passed once.
+        while at < len(known) and known[at][0] < end:
+            reach = max(reach, known[at][1])
+            at += 1
+        if reach > start or _DIGEST.fullmatch(m[0]) or _IDENTIFIER.fullmatch(m[0]):
             continue
         # Without digits it may be a path or a constant, whose parts are read as words.
         run = m[0] if _DIGIT.search(m[0]) else _SEPARATORS.sub(" ", m[0])
