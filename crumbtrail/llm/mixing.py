@@ -19,12 +19,14 @@ MOST_REPEATS = 2.0
 BLOCK_TOKENS = 1_000_000
 #: A permutation is dealt into so many slices, so that no source is one task's work.
 SLICES = 1024
+#: Subword vocabularies spend about one token on so many bytes of prose.
+BYTES_PER_TOKEN = 4
 _STEPS = 50
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text as its token count, and 1 for an empty one."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)), F.lit(1)).cast("double")
+def token_estimate(text: Column) -> Column:
+    """Tokens of a text by its size in UTF-8, which also suits languages without spaces; 1 for an empty one."""
+    return F.greatest(F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN), F.lit(1)).cast("double")
 
 
 def _sum(values: Column) -> Column:
@@ -84,7 +86,7 @@ def _row_place() -> Column:
 
 def _plan(docs: DataFrame, most_repeats: float, entropy: float | None) -> tuple[DataFrame, DataFrame]:
     """Rows with their tokens, and the weights of their sources."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("tokens"), _row_place().alias("drawn"))
+    sizes = docs.select("doc_id", "source", token_estimate(F.col("text")).alias("tokens"), _row_place().alias("drawn"))
     sizes = staged(sizes, "sizes")
     totals = sizes.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     weights = staged(source_weights(totals, most_repeats, entropy), "weights")
@@ -147,13 +149,15 @@ def mixed_documents(docs: DataFrame, most_repeats: float = MOST_REPEATS, entropy
     )
     last = weights.alias("w").join(ends.alias("e"), F.col("w.of").eqNullSafe(F.col("e.of")), "left")
     last = staged(last.select(F.struct("w.of", F.ceil("repeats").cast("int").alias("passes"), "end").alias("_mixed")), "passes")
-    final = _drawn(_row_place(), F.col("_mixed.passes") - 1)
+    final = _drawn(F.col("drawn"), F.col("_mixed.passes") - 1)
     reached = F.struct(F.pmod(final, F.lit(SLICES)).alias("slice"), final.alias("place")) <= F.col("_mixed.end")
     times = F.when((F.col("_mixed.passes") == 1) | reached, F.col("_mixed.passes")).otherwise(
         F.greatest(F.col("_mixed.passes") - 1, F.lit(1))
     )
-    shown = docs.join(last, docs["source"].eqNullSafe(F.col("_mixed.of")))
-    return shown.withColumn("_mixed", F.explode(F.sequence(F.lit(1), times))).select(*[docs[name] for name in docs.columns])
+    # All columns travel as one, so that none can clash with those added here.
+    whole = docs.select(F.struct("*").alias("_row"), _row_place().alias("drawn"))
+    shown = whole.join(last, F.col("_row.source").eqNullSafe(F.col("_mixed.of")))
+    return shown.select("_row", F.explode(F.sequence(F.lit(1), times))).select("_row.*")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
