@@ -22,15 +22,16 @@ from crumbtrail.llm.tables import read
 from crumbtrail.llm.words import mix, small_batches
 
 UNKNOWN = "und"
-#: Labelled texts that the filters are learned from, at most, in all languages.
-SAMPLE_ROWS = 12_000
+#: Labelled texts of each language that the filters are learned from, about.
+SAMPLE_ROWS = 3_000
 TABLE_BITS = 20
 HASHES = 2
 #: An n-gram is typical of a language that shows it at this part of the rate
 #: of the language that shows it most, and at least so often.
 RATE = 0.3
 LEAST_COUNT = 3
-MOST_LANGUAGES = 64
+#: Languages that share a table; more languages get more tables.
+TABLE_LANGUAGES = 64
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,46 +62,49 @@ def _places(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``table``: a bit for each of ``languages`` at every position."""
+    """``tables``: a bit for each of ``languages`` at every position, ``TABLE_LANGUAGES`` to a table."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: list[np.ndarray]
 
     @classmethod
     def learn(cls, counts: dict[str, dict[int, int]]) -> LanguageFilters:
         """Filters from n-gram counts by language."""
         if not counts:
-            return cls([], np.zeros(1 << TABLE_BITS, np.uint8))
+            return cls([], [])
         languages = sorted(counts)
-        if len(languages) > MOST_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages are more than the {MOST_LANGUAGES} bits of a table entry")
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= len(languages))
         grams = np.array(sorted({gram for count in counts.values() for gram in count}), np.uint32)
         seen = np.array([[counts[x].get(gram, 0) for gram in grams.tolist()] for x in languages]).reshape(len(languages), -1)
         rates = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1)
         typical = (seen >= LEAST_COUNT) & (rates >= RATE * rates.max(axis=0, initial=0))
-        table = np.zeros(1 << TABLE_BITS, kind)
-        for bit, mine in enumerate(typical):
-            for places in _places(grams[mine]):
-                table[places] |= kind(1 << bit)
-        return cls(languages, table)
+        tables = []
+        for first in range(0, len(languages), TABLE_LANGUAGES):
+            held = typical[first : first + TABLE_LANGUAGES]
+            kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= len(held))
+            table = np.zeros(1 << TABLE_BITS, kind)
+            for bit, mine in enumerate(held):
+                for places in _places(grams[mine]):
+                    table[places] |= kind(1 << bit)
+            tables.append(table)
+        return cls(languages, tables)
 
     def classify(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and score of each text."""
         grams, offsets = ngrams(texts)
         first, *others = _places(grams)
-        masks = self.table[first]
-        for places in others:
-            masks &= self.table[places]
-        masks[grams == _BLANK] = 0
         total = np.maximum(np.add.reduceat((grams != _BLANK).astype(np.int64), offsets[:-1]), 1)
         shares = np.empty((len(self.languages), len(texts)))
-        for bit in range(len(self.languages)):
-            one = self.table.dtype.type(1 << bit)
-            false = np.count_nonzero(self.table & one) / len(self.table)
-            false = min(false**HASHES, 0.99)
-            count = np.add.reduceat((masks & one != 0).astype(np.int64), offsets[:-1])
-            shares[bit] = np.clip((count / total - false) / (1 - false), 0, 1)
+        for number, table in enumerate(self.tables):
+            masks = table[first]
+            for places in others:
+                masks &= table[places]
+            masks[grams == _BLANK] = 0
+            for bit, language in enumerate(range(len(self.languages))[number * TABLE_LANGUAGES :][:TABLE_LANGUAGES]):
+                one = table.dtype.type(1 << bit)
+                false = np.count_nonzero(table & one) / len(table)
+                false = min(false**HASHES, 0.99)
+                count = np.add.reduceat((masks & one != 0).astype(np.int64), offsets[:-1])
+                shares[language] = np.clip((count / total - false) / (1 - false), 0, 1)
         best = shares.argmax(axis=0)
         names = [
             self.languages[b] if any(map(str.isalpha, text or "")) else UNKNOWN
@@ -111,14 +115,16 @@ class LanguageFilters:
 
 
 def learn_filters(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageFilters:
-    """Filters from ``text`` and ``lang`` of about ``rows`` rows, drawn by a hash of their text.
+    """Filters from ``text`` and ``lang`` of about ``rows`` rows a language, drawn by a hash of their text.
 
     Rows without a text or a language are left out.  Counts are made on the
     executors and only n-grams seen ``LEAST_COUNT`` times come to the driver.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    drawn = min(1.0, rows / max(labelled.count(), 1))
-    labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(drawn * (1 << 20)))
+    # One row a language, as many as the filters have bits.
+    sizes = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(rows) / F.col("size") * (1 << 30)
+    labelled = labelled.join(sizes, "lang").filter(drawn).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
