@@ -95,21 +95,26 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, cost:
     for i in fitting:
         counts[int(labels[i]), rows[i]] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    values = [ratio[row] / np.sqrt(max(len(row), 1)) for row in rows]
+
+    def values(i: int) -> np.ndarray:
+        """Scaled indicators of a row, made when needed: kept, they would take twice the room of the rows."""
+        return ratio[rows[i]] / np.sqrt(max(len(rows[i]), 1))
+
     sign = np.where(labels > 0, 1.0, -1.0)
     limit = np.where(labels > 0, 1.0, (labels[fitting] > 0).sum() / (labels[fitting] == 0).sum()) * cost
     weights, bias, alpha = np.zeros(1 << FEATURE_BITS), 0.0, np.zeros(len(rows))
-    norm = np.array([value @ value + 1 for value in values])
+    norm = np.array([value @ value + 1 for value in map(values, range(len(rows)))])
     rng = np.random.default_rng(11)
     for _ in range(epochs):
         for i in rng.permutation(fitting):
-            slack = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            value = values(i)
+            slack = sign[i] * (weights[rows[i]] @ value + bias) - 1
             new = min(max(alpha[i] - slack / norm[i], 0.0), limit[i])
             if step := (new - alpha[i]) * sign[i]:
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * value
                 bias += step
                 alpha[i] = new
-    margins = np.array([weights[rows[i]] @ values[i] + bias for i in tuning])
+    margins = np.array([weights[rows[i]] @ values(i) + bias for i in tuning])
     slope, shift = _logistic(margins, labels[tuning])
     return QualityModel(weights * ratio, bias, slope, shift)
 
