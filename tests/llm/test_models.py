@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import textwrap
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +263,35 @@ def test_mixing(spark, no_docs):
     assert mixing.mixed_order(no_docs).count() == mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_sources_without_spaces_weigh_as_much_as_others(spark):
+    """Made-up texts of the same size in bytes: one source with words, one with a script that has no spaces."""
+    rows = [(n, "a short line" * 50, "spaced") for n in range(30)] + [(n + 30, "数据清洗" * 50, "whole") for n in range(30)]
+    frame = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, source string, `a.b` int")
+    shown = mixing.mixed_documents(frame)
+    assert shown.columns == frame.columns
+    assert {row.source: row["count"] for row in shown.groupBy("source").count().collect()} == {"spaced": 30, "whole": 30}
+
+
+def test_more_languages_than_a_table_has_bits():
+    """Made-up languages, each with n-grams of its own."""
+    names = [f"l{n:03}" for n in range(150)]
+    texts = {name: "".join(chr(0x4E00 + 40 * n + k) for k in range(40)) for n, name in enumerate(names)}
+    counts = {}
+    for name, text in texts.items():
+        grams, _ = languages.ngrams(pa.array([text]))
+        counts[name] = dict.fromkeys(grams.tolist(), 5)
+    filters = languages.LanguageFilters.learn(counts)
+    assert len(filters.tables) == 3
+    assert filters.classify(pa.array(list(texts.values())))[0] == names
+
+
+def test_rare_languages_are_learned(spark):
+    """Made-up rows: one language holds all but a few."""
+    rows = [(f"common words number {n}", "aa") for n in range(3000)] + [(f"żółć gęślą jaźń {n}", "bb") for n in range(8)]
+    filters = languages.learn_filters(spark.createDataFrame(rows, "text string, lang string"), rows=200)
+    assert filters.classify(pa.array(["words in common", "gęślą jaźń"]))[0] == ["aa", "bb"]
+
+
 def test_pipeline(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     written = corpus_pipeline.run(spark, tables)
