@@ -10,7 +10,7 @@ entirely; only jobs that need them pay for those shuffles.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crumbtrail.functions.clock import event_timestamp, parse_opd_date
@@ -25,6 +25,7 @@ from crumbtrail.sources.archive import (
     ARCHIVE_BATCH,
     ARCHIVE_ORDER,
     archive_readings,
+    classify_lines,
     corrupt_lines,
     select_days,
 )
@@ -294,6 +295,38 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def observed_load(lines: DataFrame, judged_path: str, corrupt_path: str) -> dict[str, int]:
+    """Clean all archive days into new folders and return what the two writes counted on their way.
+
+    Judged readings are written once, to ``outcome=loaded`` and
+    ``outcome=rejected`` by archive day, and corrupt lines to a folder of their
+    own.  Both counts are taken in the tasks that write, after the last
+    exchange, so a task that is run again counts once and no row is read a
+    second time.  Returns lines, corrupt, readings, rejected and loaded.
+    """
+    scanned, written = Observation("scanned"), Observation("written")
+    corrupt = F.col("_obj").isNull()
+    classify_lines(lines).observe(
+        scanned, F.count(F.lit(1)).alias("lines"), F.count_if(corrupt).alias("corrupt")
+    ).filter(corrupt).select("archive_day", "line_no", "line").write.partitionBy("archive_day").parquet(corrupt_path)
+
+    flagged = F.size("violations") > 0
+    judge(archive_readings(lines, keep_line=True), ARCHIVE_BATCH, ARCHIVE_ORDER).select(
+        "line_no", "line", "violations", *BREADCRUMB_COLUMNS,
+        F.when(flagged, "rejected").otherwise("loaded").alias("outcome"), "archive_day",
+    ).observe(
+        written, F.count(F.lit(1)).alias("readings"), F.count_if(flagged).alias("rejected"), F.count_if(~flagged).alias("loaded")
+    ).write.partitionBy("outcome", "archive_day").parquet(judged_path)
+    return scanned.get | written.get
+
+
+def load_counts_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole archive and return its counts in one row, as observed during the load."""
+    root = fresh_folder(spark, "observed_load")
+    counts = observed_load(lines_of(spark, tables_dir), f"{root}/judged", f"{root}/corrupt")
+    return spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
+
+
 def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the clean rows of all archive days to a new fact table and read it back.
 
