@@ -2,9 +2,10 @@
 
 A token folder holds three Parquet tables:
 
-* ``segments``: one row per run of consecutive documents (ascending
-  ``doc_id``), with each document's ids compressed on its own by zstandard,
-  the byte offset of each, and the hash of the dictionary they need;
+* ``segments``: one row per run of consecutive documents (by ascending
+  ``doc_id``, or in an order of the caller's), with each document's ids
+  compressed on its own by zstandard, the byte offset of each, and the hash of
+  the dictionary they need;
 * ``parts``: the position of each written part's first id among all ids;
 * ``dictionary``: the shared dictionary, trained on serialised id arrays.
 
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -165,15 +166,17 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
-    """Write the ids of every text, each followed by id 0, in ascending ``doc_id`` order.
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, order: Column | None = None) -> None:
+    """Write the ids of every text, each followed by id 0, in ascending ``doc_id`` order or by ``order``.
 
-    Uses ``doc_id`` and ``text`` and ignores other columns.  A null or empty
-    text is the end id alone; a null ``doc_id`` comes first; rows that share a
-    ``doc_id`` are all kept, ordered by text.  No rows give empty tables.
+    Uses ``doc_id`` and ``text`` and ignores columns that ``order`` does not
+    name.  A null or empty text is the end id alone; a null ``doc_id`` comes
+    first; rows that share a ``doc_id`` are all kept, ordered by text.  No rows
+    give empty tables.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    keys = ["doc_id", "text"] if order is None else ["turn"]
+    docs = docs.select("doc_id", "text", *([] if order is None else [order.alias("turn")]))
     dictionary = train_dictionary(docs, tokenizer_file)
     digest = hashlib.sha256(dictionary).hexdigest() if dictionary else ""
     spark.createDataFrame([(digest, bytearray(dictionary))], "dictionary_hash string, content binary").coalesce(
@@ -208,7 +211,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             yield segment()
         encoder.forget()
 
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange(keys[0]).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(encode, SEGMENT_SCHEMA).write.option("compression", "none").parquet(f"{path}/segments")
     sizes = (
         spark.read.schema(SEGMENT_SCHEMA)
@@ -268,14 +271,14 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def encoded(spark: SparkSession, docs: DataFrame, order: Column | None = None) -> DataFrame:
     """``docs`` after a round trip through token files in the shared folder.
 
     The tokenizer is ``byte_bpe_50k.json`` in the folder that the environment
     variable TOKENIZER_DIR names.
     """
     path = fresh_folder(spark, "tokens")
-    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order)
     return read_token_files(spark, path)
 
 

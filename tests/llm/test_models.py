@@ -295,4 +295,7 @@ def test_rare_languages_are_learned(spark):
 def test_pipeline(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     written = corpus_pipeline.run(spark, tables)
-    assert 0 < written.count() and written.columns == ["doc_id", "start", "n_tokens", "ids"]
+    assert written.columns == ["doc_id", "start", "n_tokens", "ids"]
+    ids = [row.doc_id for row in written.orderBy("start").collect()]
+    assert ids and ids != sorted(ids)
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 0.1 * len(ids)
