@@ -9,6 +9,7 @@ empty tables pass through every stage as its operator states.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crumbtrail.llm import decontamination, mixing, near_copies, quality, token_files
 from crumbtrail.llm.tables import read, staged
@@ -35,8 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token files and return each document's place, length and ids from them."""
-    return token_files.encoded(spark, docs)
+    """Write token files in a training order and return each document's place, length and ids from them.
+
+    The order is one permutation of all rows, so every stretch of the files
+    has the sources' weights and repeats of a document lie far apart.  The
+    seed is fixed: a task that is run again draws the same places.
+    """
+    return token_files.encoded(spark, docs, order=F.rand(seed=7))
 
 
 STAGES = [
