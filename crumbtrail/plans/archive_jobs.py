@@ -20,6 +20,7 @@ from crumbtrail.operators.trips import derive_kinematics
 from crumbtrail.plans import reports
 from crumbtrail.plans.cleaning import BREADCRUMB_COLUMNS, judge, kept, rejected
 from crumbtrail.session import fresh_folder, saved
+from crumbtrail.sinks.day_table import create_day_table, read_day_table, replace_days
 from crumbtrail.sinks.files import append_rows, read_partitioned, replace_groups, replace_partitions
 from crumbtrail.sources.archive import (
     ARCHIVE_BATCH,
@@ -339,26 +340,14 @@ def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- merge into the existing fact table ----------------------------------
 
-def merge_by_day(fact: DataFrame, incoming: DataFrame, merged_path: str) -> None:
-    """Write ``fact`` with the calendar days of ``incoming`` replaced to a new folder.
+def target_day_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the cleaned archive into the fact table, replacing the days it covers.
 
-    The merged table appears in one step, when the write is committed; readers
-    of the old table are not disturbed.  Rows without a time belong to no day:
-    those of ``fact`` stay unless ``incoming`` holds them again, so merging the
-    same rows twice gives the same table.
+    The given fact rows become a table by day first; the merge itself writes
+    the covered days alone.
     """
-    fact, incoming = fact.select(*BREADCRUMB_COLUMNS), incoming.select(*BREADCRUMB_COLUMNS)
-    days = incoming.select(F.to_date("tstamp").alias("_day")).filter("_day is not null").distinct()
-    timed = fact.join(days, F.to_date("tstamp") == F.col("_day"), "left_anti").filter("tstamp is not null")
-    again = incoming.filter("tstamp is null").distinct().alias("i")
-    same = [F.col(f"f.{name}").eqNullSafe(F.col(f"i.{name}")) for name in BREADCRUMB_COLUMNS]
-    untimed = fact.filter("tstamp is null").alias("f").join(again, same, "left_anti")
-    merged = timed.union(untimed).union(incoming).withColumn("service_date", F.to_date("tstamp"))
-    merged.write.partitionBy("service_date").parquet(merged_path)
-
-
-def target_day_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the cleaned archive into the fact table, replacing the days it covers."""
-    merged = fresh_folder(spark, "target_day_merge")
-    merge_by_day(read_table(spark, tables_dir, "breadcrumb"), project_breadcrumb(spark, tables_dir), merged)
-    return spark.read.parquet(merged).select(*BREADCRUMB_COLUMNS)
+    target = fresh_folder(spark, "target_day_merge")
+    fact = read_table(spark, tables_dir, "breadcrumb").select(*BREADCRUMB_COLUMNS)
+    create_day_table(fact, target)
+    replace_days(project_breadcrumb(spark, tables_dir), target)
+    return read_day_table(spark, target, fact.schema)

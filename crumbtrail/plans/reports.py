@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crumbtrail.functions.readings import is_blank
 from crumbtrail.operators.rules import REQUIRED, RULE_CODES
+from crumbtrail.session import saved
 
 # Rules that also warn when their input is missing somewhere in the batch,
 # although missing values are not rejected.
@@ -69,8 +70,8 @@ def load_summary(lines: DataFrame, judged: DataFrame) -> DataFrame:
 def archive_profile(lines: DataFrame) -> DataFrame:
     """Per archive day: record count and the texts of its first two non-blank lines.
 
-    Two aggregations instead of a sort of each day: the first pass finds each
-    day's first line, the second the smallest line number after it.
+    Two scans with an aggregation each instead of a sort of each day: the first
+    finds each day's first line, the second the smallest line number after it.
     """
     records = lines.filter(~is_blank(F.col("line")))
     first = records.groupBy("archive_day").agg(
@@ -78,6 +79,7 @@ def archive_profile(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("_first_no"),
         F.min_by("line", "line_no").alias("first_line"),
     )
+    first = saved(first, "first_lines")
     later = records.join(first.select("archive_day", "_first_no"), "archive_day")
     second = (
         later.filter(F.col("line_no") > F.col("_first_no"))
