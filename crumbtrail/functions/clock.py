@@ -18,7 +18,9 @@ LOCAL_ZONE = "America/Los_Angeles"
 MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
 
 # ddMMMyyyy:HH:mm:ss, e.g. 05MAR2026:00:00:00.
-_OPD_PATTERN = r"^([0-9]{2})([A-Za-z]{3})([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_OPD_PATTERN = (
+    r"^[0-9]{2}(?i:JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+)
 
 # Larger offsets than this many seconds give no event time.
 MAX_ABS_SECONDS = 9_000_000_000
@@ -27,18 +29,16 @@ MAX_ABS_SECONDS = 9_000_000_000
 def parse_opd_date(text: Column) -> Column:
     """Parse ``ddMMMyyyy:HH:mm:ss`` (month in any case) to ``timestamp_ntz``.
 
-    Any other form, an impossible date or time, or null gives null.
+    Any other form, an impossible date or time, or null gives null.  The text
+    is put in the order of an ISO time and cast once: generated code stays
+    small, and the JVM only interprets methods that are too large.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _OPD_PATTERN, i)
-
-    month_at = F.instr(F.lit(MONTHS), F.upper(part(2)))
-    month = F.when((month_at > 0) & ((month_at % 3) == 1), ((month_at - 1) / 3 + 1).cast("int"))
-    second = part(6).cast("int")
-    ts = F.try_make_timestamp_ntz(
-        part(3).cast("int"), month, part(1).cast("int"), part(4).cast("int"), part(5).cast("int"), second
+    month = ((F.instr(F.lit(MONTHS), F.upper(F.substring(text, 3, 3))) + 2) / 3).cast("int")
+    iso = F.concat(
+        F.substring(text, 6, 4), F.lit("-"), month.cast("string"), F.lit("-"), F.substring(text, 1, 2),
+        F.lit(" "), F.substring(text, 11, 8),
     )
-    return F.when(text.rlike(_OPD_PATTERN) & (second < 60), ts)
+    return F.when(text.rlike(_OPD_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def event_timestamp(opd: Column, act_time: Column) -> Column:

@@ -12,7 +12,7 @@ from crumbtrail.plans.cleaning import judge
 from crumbtrail.plans.message_jobs import deliveries_of
 from crumbtrail.plans.rebuild_jobs import first_copies
 from crumbtrail.plans.recorder_jobs import fetched_readings, recorder_readings
-from crumbtrail.session import fresh_folder
+from crumbtrail.session import fresh_folder, saved
 from crumbtrail.sources import collection
 from crumbtrail.sources.archive import corrupt_lines
 from crumbtrail.sources.messages import corrupt_payloads, message_readings
@@ -73,7 +73,8 @@ def rebuild_history(readings: DataFrame, root: str) -> None:
     lie in; the first to arrive stays.  Those without a readable day go to
     ``<root>/undated``.
     """
-    unique = first_copies(readings, ARRIVAL).withColumn("service_day", F.to_date("opd")).drop("opd")
+    # Written, so that the stores are read and parsed once for all that follows.
+    unique = saved(first_copies(readings, ARRIVAL).withColumn("service_day", F.to_date("opd")).drop("opd"), "unique_readings")
     unique.filter("service_day is null").write.parquet(f"{root}/undated")
     judged = judge(unique.filter("service_day is not null"), ["service_day"], ARRIVAL)
     names = F.array(*[F.lit(name) for name in STORES])

@@ -40,7 +40,9 @@ def recorder_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings of the usable fetched responses, with ``response_id`` and ``position``."""
-    responses = collection.fetch_outcomes(read_table(spark, tables_dir, "fetch_responses"))
+    # Few rows hold many readings each, so they are dealt out before they are taken apart.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    responses = collection.fetch_outcomes(read_table(spark, tables_dir, "fetch_responses").repartition(parts))
     place = ["response_id", "position"]
     parsed = explode_objects(collection.explode_readings(responses), "reading", place)
     return parsed.select(*place, *typed_fields(F.col("_obj")))
