@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import re
 
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from crumbtrail.functions.readings import READING_COLUMNS
 from crumbtrail.plans import history_jobs
 from crumbtrail.session import fresh_folder
 from crumbtrail.sources.messages import DELIVERY_SCHEMA, message_readings
+from crumbtrail.streaming import ingest
 
 #: The JVM only interprets methods with more bytes of code than this.
 COMPILED_BYTES = 8000
@@ -50,3 +53,19 @@ def test_history_reads_its_stores_once(spark):
     history_jobs.rebuild_history(rows.withColumn("act_time", same("act_time")), root)
     assert spark.read.parquet(f"{root}/days").count() == 20
     assert seen.value == 40
+
+
+def test_archive_parses_each_payload_once(spark, monkeypatch):
+    # Payloads made up for this test; every fourth is cut short.
+    noon = datetime.datetime(2026, 3, 6, 12)
+    texts = ['{"a": 1' if i % 4 == 0 else json.dumps({"a": i}) for i in range(20)]
+    deliveries = spark.createDataFrame([(i, noon, noon, text) for i, text in enumerate(texts)], DELIVERY_SCHEMA)
+    whole, seen = _counted(spark, "boolean", lambda text: text.endswith("}"))
+    monkeypatch.setattr(ingest, "one_json_value", whole)
+    layout = ingest.IngestLayout(fresh_folder(spark, "archive_test"))
+    ingest.archive_batch(layout)(deliveries, 0)
+    assert [row.line for row in ingest.read_archive(spark, layout).orderBy("message_id").collect()] == [
+        text for text in texts if text.endswith("}")
+    ]
+    assert spark.read.parquet(layout.archive_corrupt).count() == 5
+    assert seen.value == 20
