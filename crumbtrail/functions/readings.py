@@ -83,7 +83,7 @@ def is_blank(text: Column) -> Column:
 def coerce_double(text: Column) -> Column:
     """A numeral's value as a double; junk, NaN, infinities and overflow give null."""
     value = F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def coerce_bigint(text: Column) -> Column:
@@ -126,17 +126,17 @@ def decode_object(text: Column) -> Column:
     return F.when(_single(wrapped), wrapped.getItem(0))
 
 
-def explode_objects(df, text_col: str, keep: list[str], obj_col: str = "_obj"):
+def explode_objects(df, text_col: str, keep: list[str], obj_col: str = "_obj", outer: bool = False):
     """Rows whose text is exactly one JSON object, with the object as ``obj_col``.
 
     The text is parsed once in a projection and the single object is emitted
-    by ``explode``; other rows yield nothing.  The generator keeps the
+    by ``explode``; other rows yield nothing, or with ``outer`` a null object.  The generator keeps the
     optimizer from inlining the parse into later filters and projections,
     which would otherwise run it once per use.
     """
     staged = df.select(*keep, _wrapped(F.col(text_col)).alias("_arr"))
     one = F.when(_single(F.col("_arr")), F.slice(F.col("_arr"), 1, 1))
-    return staged.select(*keep, F.explode(one).alias(obj_col))
+    return staged.select(*keep, (F.explode_outer if outer else F.explode)(one).alias(obj_col))
 
 
 def typed_fields(obj: Column) -> list[Column]:

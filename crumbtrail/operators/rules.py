@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -129,6 +129,12 @@ def flag_shared_keys(readings: DataFrame, batch: Sequence[str], flag: str = "sha
     return joined.withColumn(flag, F.col("_copies").isNotNull()).drop("_copies", *renamed)
 
 
+def flag_shared_keys_in_place(readings: DataFrame, batch: Sequence[str], flag: str = "shares_key") -> DataFrame:
+    """V9 as :func:`flag_shared_keys`, for readings that lie together by batch, in batches that each fit one task."""
+    same = Window.partitionBy(*batch, "vehicle_id", "opd_date", "act_time")
+    return readings.withColumn(flag, F.count(F.lit(1)).over(same) > 1)
+
+
 def rule_columns(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     """Code -> never-null violation flag, for a frame with kinematics and V9/V10 inputs."""
     return {

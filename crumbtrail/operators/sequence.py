@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crumbtrail.session import fresh_folder
+from crumbtrail.session import fresh_folder, saved
 
 # Delivery batching: a flush every 1,200 s of delivery time, aligned to
 # 00:00 UTC, and a size cut after every 10,000 readings.
@@ -25,8 +25,8 @@ FLUSH_SECONDS = 1200
 BATCH_READINGS = 10_000
 
 
-def ordered_index(df: DataFrame, order: Sequence[str], index_col: str = "seq") -> DataFrame:
-    """Add the 0-based position of each row in the order of ``order`` (ties broken arbitrarily)."""
+def _staged_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, written in the order of ``order``, with their partition and a number that counts up within it."""
     cols = [F.col(c).asc() for c in order]
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -38,7 +38,12 @@ def ordered_index(df: DataFrame, order: Sequence[str], index_col: str = "seq") -
         .withColumn("_mono", F.monotonically_increasing_id())
         .write.parquet(staged)
     )
-    ranged = spark.read.parquet(staged)
+    return spark.read.parquet(staged)
+
+
+def ordered_index(df: DataFrame, order: Sequence[str], index_col: str = "seq") -> DataFrame:
+    """Add the 0-based position of each row in the order of ``order`` (ties broken arbitrarily)."""
+    ranged = _staged_in_order(df, order)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -49,6 +54,26 @@ def ordered_index(df: DataFrame, order: Sequence[str], index_col: str = "seq") -
     return numbered.withColumn(index_col, position).drop("_part", "_mono", "_first", "_offset")
 
 
+def interval_rank(df: DataFrame, order: Sequence[str], before: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """Add the position of each row within its ``interval``, in the order of ``order`` (ties broken arbitrarily).
+
+    ``order`` begins with the time that the intervals divide, and ``before``
+    (``interval``, ``n``) says how many rows of an interval came earlier.  The
+    table of where each interval goes on in each partition has no more rows
+    than there are intervals and partitions.  It is saved, so that Spark knows
+    it to be small and joins it without shuffling the rows.
+    """
+    ranged = _staged_in_order(df, order)
+    pieces = ranged.groupBy("_part", "interval").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy("interval").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.join(before, "interval", "left").select(
+        "_part", "interval",
+        (F.coalesce("n", F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+    )
+    ranked = ranged.join(saved(starts.coalesce(1), "interval_starts"), ["_part", "interval"])
+    return ranked.withColumn(rank_col, F.col("_mono") + F.col("_shift")).drop("_part", "_mono", "_shift")
+
+
 def flush_interval(instant: Column, seconds: int = FLUSH_SECONDS) -> Column:
     """Number of the ``seconds``-long interval, aligned to 00:00 UTC, holding the instant."""
     return F.floor(F.unix_micros(instant.cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")

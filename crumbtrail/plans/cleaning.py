@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbtrail.operators import rules
-from crumbtrail.operators.rules import DEFAULT_LIMITS, RULE_CODES, Limits, flag_shared_keys, rule_columns, violations
+from crumbtrail.operators.rules import (
+    DEFAULT_LIMITS,
+    RULE_CODES,
+    Limits,
+    flag_shared_keys,
+    flag_shared_keys_in_place,
+    rule_columns,
+    violations,
+)
 from crumbtrail.operators.trips import derive_kinematics, with_event_time
 
 # The five loaded columns, in load order.
@@ -26,9 +34,16 @@ BREADCRUMB_COLUMNS = ("tstamp", "latitude", "longitude", "speed", "trip_id")
 
 
 def judge(readings: DataFrame, batch: Sequence[str], order: Sequence[str],
-          limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Readings with kinematics, one flag column per rule (``v1``..``v10``) and ``violations``."""
-    flagged = flag_shared_keys(readings, batch)
+          limits: Limits = DEFAULT_LIMITS, small_batches: bool = False) -> DataFrame:
+    """Readings with kinematics, one flag column per rule (``v1``..``v10``) and ``violations``.
+
+    With ``small_batches``, each of which must fit one task, the readings are
+    shuffled once, by batch, and every rule works on them where they lie.
+    """
+    if small_batches:
+        flagged = flag_shared_keys_in_place(readings.repartition(*batch), batch)
+    else:
+        flagged = flag_shared_keys(readings, batch)
     derived = derive_kinematics(flagged, batch, order)
     flags = rule_columns(limits)
     return derived.select(

@@ -43,6 +43,17 @@ def message_readings(deliveries: DataFrame, keep: tuple[str, ...] = ("message_id
     return decoded.select(*keep, *typed_fields(F.col("_obj")))
 
 
+def readings_and_corrupt(deliveries: DataFrame, keep: tuple[str, ...] = ("message_id", "delivered_at")) -> DataFrame:
+    """Every non-empty delivery, parsed once: the rows of :func:`message_readings` and of :func:`corrupt_payloads`.
+
+    ``publish_time`` and ``data`` are null in readings, which have typed columns instead.
+    """
+    whole = [c for c in ("publish_time", "data") if c not in keep]
+    decoded = explode_objects(drop_empty_payloads(deliveries), "data", [*keep, *whole], outer=True)
+    corrupt = F.col("_obj").isNull()
+    return decoded.select(*keep, *typed_fields(F.col("_obj")), *[F.when(corrupt, F.col(c)).alias(c) for c in whole])
+
+
 def corrupt_payloads(deliveries: DataFrame) -> DataFrame:
     """Non-empty deliveries whose payload is not one JSON object."""
     decoded = decoded_deliveries(deliveries).filter(F.col("_obj").isNull())

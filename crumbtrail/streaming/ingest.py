@@ -30,17 +30,17 @@ import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from crumbtrail.functions.clock import local_day_label
 from crumbtrail.functions.readings import READING_COLUMNS, one_json_value
-from crumbtrail.operators.sequence import BATCH_READINGS, FLUSH_SECONDS, flush_interval, ordered_index
+from crumbtrail.operators.sequence import BATCH_READINGS, FLUSH_SECONDS, flush_interval, interval_rank
 from crumbtrail.plans.cleaning import judge
 from crumbtrail.sinks.files import read_partitioned, replace_partitions
-from crumbtrail.sources.messages import DELIVERY_SCHEMA, corrupt_payloads, message_readings, nonempty
+from crumbtrail.sources.messages import DELIVERY_SCHEMA, nonempty, readings_and_corrupt
 
 # ``tie`` orders deliveries that are equal in the other two, where that matters.
 DELIVERY_ORDER = ("delivered_at", "message_id", "tie")
@@ -54,6 +54,8 @@ _WAITING_SCHEMA = (
     + ", ".join(f"{c} {_READING_TYPES[c]}" for c in READING_COLUMNS)
     + ", interval bigint"
 )
+# What a micro-batch notes: readings that wait or not, and corrupt payloads, whose ``waiting`` is null.
+_NOTED_SCHEMA = _WAITING_SCHEMA + ", publish_time timestamp, data string, waiting boolean"
 _JUDGED_SCHEMA = (
     "message_id bigint, delivered_at timestamp, tstamp timestamp_ntz, latitude double, longitude double, "
     "speed double, trip_id bigint, violations array<string>, batch_id string, segment string, outcome string"
@@ -139,6 +141,12 @@ def _try_read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
 
 # --- archive query -------------------------------------------------------
 
+def _one_line(text: Column) -> Column:
+    for end in "\r\n":
+        text = F.replace(text, F.lit(end), F.lit(" "))
+    return text
+
+
 def archive_rows(deliveries: DataFrame) -> DataFrame:
     """Non-empty deliveries with their arrival day, and ``line`` where the payload is one JSON value.
 
@@ -149,7 +157,7 @@ def archive_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.filter(nonempty(F.col("data"))).select(
         "*",
         local_day_label(F.col("delivered_at")).alias("archive_day"),
-        F.when(one_json_value(F.col("data")), F.regexp_replace("data", "[\r\n]", " ")).alias("line"),
+        F.when(one_json_value(F.col("data")), _one_line(F.col("data"))).alias("line"),
     )
 
 
@@ -238,13 +246,10 @@ def load_readings(spark: SparkSession, rows: DataFrame, layout: IngestLayout, se
     """
     before = _loaded_before(spark, layout, epoch)
     if rows.take(1):
-        indexed = ordered_index(rows, DELIVERY_ORDER, "seq")
-        starts = indexed.groupBy("interval").agg(F.min("seq").alias("_first")).join(before, "interval", "left")
-        rank = F.coalesce("n", F.lit(0)) + F.col("seq") - F.col("_first")
-        chunk = F.floor(rank / layout.batch_readings).cast("string")
+        ranked = interval_rank(rows, DELIVERY_ORDER, before)
+        chunk = F.floor(F.col("rank") / layout.batch_readings).cast("string")
         batch_id = F.concat_ws("-", F.col("interval").cast("string"), chunk, F.lit(segment))
-        batched = indexed.join(starts, "interval").withColumn("batch_id", batch_id)
-        judged = judge(batched, ["batch_id"], ["seq"]).select(
+        judged = judge(ranked.withColumn("batch_id", batch_id), ["batch_id"], ["rank"], small_batches=True).select(
             "message_id", "delivered_at", "tstamp", "latitude", "longitude", "speed", "trip_id", "violations", "batch_id",
             F.when(F.size("violations") == 0, "loaded").otherwise("rejected").alias("outcome"),
         )
@@ -303,16 +308,19 @@ def load_batch(spark: SparkSession, layout: IngestLayout):
         tie = F.lit(None).cast("string")
         if layout.once_in_days is not None:
             batch, tie = first_deliveries(spark, batch, layout, epoch_id), F.col("data")
-        corrupt_payloads(batch).write.mode("overwrite").parquet(f"{layout.corrupt}/epoch={epoch_id}")
-        rows = message_readings(batch.withColumn("tie", tie), ("message_id", "delivered_at", "tie"))
+        rows = readings_and_corrupt(batch.withColumn("tie", tie), ("message_id", "delivered_at", "tie"))
         rows = rows.withColumn("interval", interval)
         if earlier is not None and not _is_done(spark, layout, f"d{epoch_id - 1}"):
-            rows = rows.unionByName(_waiting(spark, layout, epoch_id - 1))
-        noted = f"{layout.readings}/epoch={epoch_id}"
-        rows.withColumn("waiting", F.col("interval") == F.lit(newest)).write.mode("overwrite").partitionBy("waiting").parquet(noted)
+            rows = rows.unionByName(_waiting(spark, layout, epoch_id - 1), allowMissingColumns=True)
+        path = f"{layout.readings}/epoch={epoch_id}"
+        waiting = F.when(F.col("data").isNull(), F.col("interval") == F.lit(newest))
+        rows.withColumn("waiting", waiting).write.mode("overwrite").partitionBy("waiting").parquet(path)
+        noted = read_partitioned(spark, path, _NOTED_SCHEMA)
+        corrupt = noted.filter("waiting is null and data is not null").select(*batch.columns)
+        corrupt.write.mode("overwrite").parquet(f"{layout.corrupt}/epoch={epoch_id}")
         _mark_done(spark, layout, f"r{epoch_id}")
-        complete = read_partitioned(spark, noted, _WAITING_SCHEMA + ", waiting boolean").filter("not waiting")
-        load_readings(spark, complete.drop("waiting"), layout, f"m{epoch_id}", epoch_id)
+        complete = noted.filter("not waiting").drop("waiting", "publish_time", "data")
+        load_readings(spark, complete, layout, f"m{epoch_id}", epoch_id)
 
     return handle
 

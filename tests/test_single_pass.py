@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from crumbtrail.functions.clock import parse_opd_date
 from crumbtrail.functions.readings import READING_COLUMNS
+from crumbtrail.operators.sequence import interval_rank
 from crumbtrail.plans import history_jobs
+from crumbtrail.plans.cleaning import judge
 from crumbtrail.session import fresh_folder
 from crumbtrail.sources.messages import DELIVERY_SCHEMA, message_readings
 from crumbtrail.streaming import ingest
@@ -69,3 +71,45 @@ def test_archive_parses_each_payload_once(spark, monkeypatch):
     ]
     assert spark.read.parquet(layout.archive_corrupt).count() == 5
     assert seen.value == 20
+
+
+def test_load_reads_payloads_once_to_count_and_once_to_parse(spark):
+    # Payloads made up for this test; every fourth is cut short.
+    noon = datetime.datetime(2026, 3, 6, 12)
+    texts = ['{"a": 1' if i % 4 == 0 else json.dumps({"VEHICLE_ID": i}) for i in range(20)]
+    deliveries = spark.createDataFrame([(i, noon, noon, text) for i, text in enumerate(texts)], DELIVERY_SCHEMA)
+    same, seen = _counted(spark, "string", lambda text: text)
+    layout = ingest.IngestLayout(fresh_folder(spark, "load_test"))
+    ingest.load_batch(spark, layout)(deliveries.withColumn("data", same("data")), 0)
+    corrupt = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{layout.corrupt}/epoch=0").orderBy("message_id").collect()
+    assert [tuple(row) for row in corrupt] == [(i, noon, noon, texts[i]) for i in range(0, 20, 4)]
+    ingest.drain(spark, layout)
+    assert ingest.read_judged(spark, layout).count() == 15
+    assert seen.value == 40
+
+
+def test_small_batches_are_shuffled_once_and_judged_alike(spark, capsys):
+    # Readings made up for this test, with repeated times and missing vehicles, trips and days.
+    n = F.col("id")
+    rows = spark.range(300).select(
+        n.alias("seq"), (n % 7).cast("string").alias("batch_id"),
+        F.when(n % 5 > 0, n % 3).alias("vehicle_id"), F.when(n % 11 > 0, n % 2).alias("trip_id"),
+        F.when(n % 13 > 0, F.lit("05MAR2026:00:00:00")).alias("opd_date"), F.floor(n / 20).cast("double").alias("act_time"),
+        *[n.cast("double").alias(name) for name in READING_COLUMNS[4:]],
+    )
+    path = fresh_folder(spark, "small_batches")
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    once = judge(rows, ["batch_id"], ["seq"], small_batches=True)
+    capsys.readouterr()
+    once.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert sorted(map(str, once.collect())) == sorted(map(str, judge(rows, ["batch_id"], ["seq"]).collect()))
+
+
+def test_ranks_go_on_within_intervals(spark):
+    # Times made up for this test: intervals of 40 rows that begin and end inside partitions.
+    rows = spark.range(200).select((199 - F.col("id")).alias("at"), F.floor((199 - F.col("id")) / 40).alias("interval"))
+    before = spark.createDataFrame([(2, 100)], "interval bigint, n bigint")
+    got = {row["at"]: row["rank"] for row in interval_rank(rows, ["at"], before).collect()}
+    assert got == {at: at % 40 + (100 if at // 40 == 2 else 0) for at in range(200)}
